@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch import rules
@@ -181,8 +181,6 @@ def worklist_changes(
 
 def top_worklist_patients(worklist: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` files with most worklist rows, ranked, ties by file ascending."""
-    from pyspark.sql import Window
-
     counts = (
         worklist.filter(F.col("file").isNotNull())
         .groupBy(F.col("file").alias("File"))

@@ -9,6 +9,7 @@ invents a machine-local one.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,14 +20,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: staging data in a folder local to
-    one machine would silently lose it when an executor is replaced.
+    A session in local mode without the setting gets a fresh temporary
+    folder, since its one machine is the whole cluster.  Any other session
+    without it raises: staging data in a folder local to one machine would
+    lose it when an executor is replaced.
     """
     path = spark.conf.get(CHECKPOINT_SETTING, None)
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_SETTING} to a folder shared by all executors"
+            )
+        path = use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="billwatch-"))
     spark.sparkContext.setCheckpointDir(path)
     return path
 
