@@ -19,6 +19,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,11 +184,16 @@ def file_layouts(
     file comes back.  With ``detect`` off every file reads as ISO-8859-1.
     Files whose header is empty are left out: they hold no records.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(kind_glob(root, kind))
-    )
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.csv")
+            .load(kind_glob(root, kind))
+        )
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
     content = F.col("content")
     enc = detected_encoding(content) if detect else F.lit(LATIN1)
     head = F.substring(content, 1, 1 << 16)
