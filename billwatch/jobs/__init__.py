@@ -12,10 +12,18 @@ from __future__ import annotations
 import os
 
 
+# Folders holding reference SQL: the batch jobs and the streaming jobs.
+SQL_FOLDERS = (
+    os.path.dirname(__file__),
+    os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming"),
+)
+
+
 def reference_sql(name: str) -> str | None:
     """The reference SQL of job ``name``, or None when it has none."""
-    path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as f:
-        return f.read()
+    for folder in SQL_FOLDERS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as f:
+                return f.read()
+    return None

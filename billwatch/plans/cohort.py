@@ -93,14 +93,20 @@ def middle_age_incentives_without_card(
     )
 
 
-def registry_snapshot_merge(registry: DataFrame) -> DataFrame:
-    """One row per parseable file number: the latest export wins.
-
-    Ties on the export time go to the greatest source file, then card, then
-    age, nulls lowest.  The winner is the max of a struct of those keys, an
-    aggregate that combines map-side.
-    """
-    keyed = registry.select(
+SNAPSHOT_COLUMNS = (
+    "file_no",
+    "surname",
+    "given_name",
+    "health_care_card",
+    "age",
+    "source_file",
+    "exported_at",
+)
+
+
+def keyed_registry(registry: DataFrame) -> DataFrame:
+    """Card-report rows keyed by numeric file number, rows giving -1 left out."""
+    return registry.select(
         to_id("file_number").alias("file_no"),
         "surname",
         "given_name",
@@ -109,6 +115,17 @@ def registry_snapshot_merge(registry: DataFrame) -> DataFrame:
         "source_file",
         "exported_at",
     ).filter(F.col("file_no") != -1)
+
+
+def latest_per_file(keyed: DataFrame) -> DataFrame:
+    """One row per file number: the latest export wins.
+
+    Ties on the export time go to the greatest source file, then card, then
+    age, nulls lowest.  The winner is the max of a struct of those keys, an
+    aggregate that combines map-side; being a max it is also idempotent and
+    order-free, so merging a snapshot with new rows gives the same result
+    as merging all rows at once.
+    """
     best = F.max(
         F.struct(
             F.col("exported_at"),
@@ -129,6 +146,11 @@ def registry_snapshot_merge(registry: DataFrame) -> DataFrame:
     )
 
 
+def registry_snapshot_merge(registry: DataFrame) -> DataFrame:
+    """One row per parseable file number: the latest export wins."""
+    return latest_per_file(keyed_registry(registry))
+
+
 def current_no_card_patients(registry: DataFrame) -> DataFrame:
     """Patients aged 16 to 65 without a usable card in the current registry."""
     return (

@@ -1,0 +1,105 @@
+"""Exactly-once batch outputs on a plain file system, without a table format.
+
+A micro-batch may run again after a failure, with the same batch id and the
+same input.  Each batch's output is written to a new folder named for its
+batch id; a folder counts once Spark's writer has marked it complete, and
+when a replay finds a complete folder for its id it writes nothing.  Readers
+take one complete folder per batch id, so a half-written folder left by a
+failed attempt is never read and nothing needs deleting.
+
+A folded table keeps one complete version per batch: version ``k`` is a
+function of the latest version before ``k`` and batch ``k``'s rows.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+PREFIX = "b"
+DONE = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _folder_name(batch_id: int) -> str:
+    return f"{PREFIX}{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+
+
+def committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """Batch id -> one complete output folder of that batch."""
+    root, fs = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    out: dict[int, str] = {}
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(PREFIX)):
+            continue
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE)
+        if not fs.exists(marker):
+            continue
+        batch_id = int(name[len(PREFIX) :].split("-")[0])
+        out.setdefault(batch_id, str(status.getPath()))
+    return out
+
+
+def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+    """Write ``df`` as batch ``batch_id`` of ``table`` unless that batch is already complete."""
+    spark = df.sparkSession
+    if batch_id in committed(spark, table):
+        return False
+    df.write.mode("errorifexists").parquet(f"{table}/{_folder_name(batch_id)}")
+    return True
+
+
+def read_batches(
+    spark: SparkSession, table: str, schema: T.StructType, upto: int | None = None
+) -> DataFrame:
+    """Every committed batch of an append table (ids up to ``upto``) as one DataFrame."""
+    paths = [p for b, p in sorted(committed(spark, table).items()) if upto is None or b <= upto]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_version(
+    spark: SparkSession, table: str, schema: T.StructType, before: int | None = None
+) -> DataFrame | None:
+    """The newest complete version of a folded table (older than ``before``), or None."""
+    versions = {
+        b: p for b, p in committed(spark, table).items() if before is None or b < before
+    }
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(versions[max(versions)])
+
+
+def fold_batches(
+    table: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that folds each batch into a versioned table.
+
+    ``merge(previous, batch)`` gives the new version from the previous one
+    (None before the first batch) and the batch's rows.  A replayed batch
+    whose version is already complete is skipped, which makes the fold
+    exactly-once even when ``merge`` is not idempotent, such as a sum.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in committed(spark, table):
+            return
+        previous = latest_version(spark, table, schema, before=batch_id)
+        commit_batch(merge(previous, batch), table, batch_id)
+
+    return run
