@@ -10,7 +10,16 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("billing_lines", "attendance", "registry", "exclusion_codes", "export_files")
+TABLES = (
+    "billing_lines",
+    "attendance",
+    "registry",
+    "exclusion_codes",
+    "export_files",
+    "lineitem",
+    "orders",
+    "customer",
+)
 
 
 def _norm(v):
