@@ -8,6 +8,7 @@ from billwatch.operators import reversals as V
 from billwatch.operators.birthdates import patient_birth_dates
 from billwatch.operators.typed import typed_billing_lines
 from billwatch.plans import cohort as C
+from billwatch.plans import identity as I
 from billwatch.plans import metrics as M
 from billwatch.plans import quality as Q
 from billwatch.session import scratch_path
@@ -198,3 +199,10 @@ def approx_export_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_gap_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Service lines of patients between 65 and 66 on the service date."""
     return M.threshold_gap_lines(_lines(spark, folder), _births(spark, folder))
+
+
+def duplicate_patient_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of file numbers linked by shared cards or name and birth date."""
+    return I.duplicate_patient_files(
+        _raw(spark, folder), _births(spark, folder), _registry(spark, folder)
+    )
