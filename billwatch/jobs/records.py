@@ -9,6 +9,7 @@ from billwatch.operators.birthdates import patient_birth_dates
 from billwatch.operators.typed import typed_billing_lines
 from billwatch.plans import cohort as C
 from billwatch.plans import identity as I
+from billwatch.plans import model as OM
 from billwatch.plans import metrics as M
 from billwatch.plans import quality as Q
 from billwatch.session import scratch_path
@@ -206,3 +207,9 @@ def duplicate_patient_files(spark: SparkSession, folder: str) -> DataFrame:
     return I.duplicate_patient_files(
         _raw(spark, folder), _births(spark, folder), _registry(spark, folder)
     )
+
+
+def incentive_omission_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible service lines scored by the learned likelihood their incentive was omitted."""
+    scored, _ = OM.incentive_omission_scores(_lines(spark, folder), _births(spark, folder))
+    return scored
