@@ -23,9 +23,13 @@ def _sign() -> F.Column:
 def _with_rank(lines: DataFrame) -> DataFrame:
     """Lines with their sign and, in groups that hold both signs, the rank to cancel.
 
-    Counting per group is a map-side combined aggregate; only groups holding
-    both signs are ranked with a window, which keeps the window's input to
-    the lines that can cancel at all.
+    A window over a whole group would put a hot group (the walk-in
+    placeholder's unreadable invoices, say) into one task.  Instead lines
+    are counted per (group, sign, billing date), a map-side combined
+    aggregate; those small counts give each group's number of cancelling
+    pairs and each date's offset, the group's lines of that sign on earlier
+    dates.  A line's rank is its offset plus its row number within its
+    (group, sign, date), so no task holds more than one group's day.
     """
     keyed = lines.select(
         *LINE_COLUMNS,
@@ -33,27 +37,37 @@ def _with_rank(lines: DataFrame) -> DataFrame:
         F.abs(F.col("amount")).alias("_size"),
     )
     keys = [*GROUP, "_size"]
-    counts = (
+    day_keys = [*keys, "_sign", "txn_date"]
+    per_day = (
         keyed.filter(F.col("_sign").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*day_keys)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    pairs = (
+        per_day.groupBy(*keys)
         .agg(
-            F.sum(F.when(F.col("_sign") > 0, 1).otherwise(0)).alias("_p"),
-            F.sum(F.when(F.col("_sign") < 0, 1).otherwise(0)).alias("_n"),
+            F.sum(F.when(F.col("_sign") > 0, F.col("_c")).otherwise(0)).alias("_p"),
+            F.sum(F.when(F.col("_sign") < 0, F.col("_c")).otherwise(0)).alias("_n"),
         )
-        .withColumn("_cancel", F.least("_p", "_n"))
+        .select(*[F.col(k).alias(f"_g{k}") for k in keys], F.least("_p", "_n").alias("_cancel"))
         .filter(F.col("_cancel") > 0)
-        .select(*[F.col(k).alias(f"_j{k}") for k in keys], "_cancel")
     )
-    cond = [keyed[k].eqNullSafe(counts[f"_j{k}"]) for k in keys]
-    joined = keyed.join(counts, cond, "left").drop(*[f"_j{k}" for k in keys])
+    earlier = Window.partitionBy(*keys, "_sign").orderBy(F.col("txn_date").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    days = (
+        per_day.join(pairs, [per_day[k].eqNullSafe(pairs[f"_g{k}"]) for k in keys])
+        .withColumn("_offset", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+        .select(*[F.col(k).alias(f"_j{k}") for k in day_keys], "_cancel", "_offset")
+    )
+    cond = [keyed[k].eqNullSafe(days[f"_j{k}"]) for k in day_keys]
+    joined = keyed.join(days, cond, "left").drop(*[f"_j{k}" for k in day_keys])
     order = [F.col(c).asc_nulls_last() for c in ("txn_date", "service_date")] + [
         F.col(c).asc_nulls_last() for c in LINE_COLUMNS if c not in ("txn_date", "service_date")
     ]
-    w = Window.partitionBy(*GROUP, "_size", "_sign").orderBy(*order)
-    cancellable = F.col("_cancel").isNotNull() & F.col("_sign").isNotNull()
-    ranked = joined.filter(cancellable).withColumn("_rank", F.row_number().over(w))
-    rest = joined.filter(~cancellable).withColumn("_rank", F.lit(None).cast("int"))
-    return ranked.unionByName(rest)
+    local = Window.partitionBy(*day_keys).orderBy(*order)
+    rank = (F.col("_offset") + F.row_number().over(local)).cast("int")
+    return joined.withColumn("_rank", F.when(F.col("_cancel").isNotNull(), rank)).drop("_offset")
 
 
 def net_reversals(lines: DataFrame) -> DataFrame:
