@@ -10,7 +10,7 @@ rules differ on purpose and are separate parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwatch import rules
@@ -28,12 +28,24 @@ PATIENT_DAY = ("file_no", "txn_date")
 COUNT_COLUMNS = ("file_no", "patient", "invoice_no", "item", "txn_date", "birth_date", "num_billings")
 
 
-def _day_count() -> F.Column:
-    """Rows per patient-day on each row; null when a key is null."""
+def with_day_count(df: DataFrame, name: str = "num_billings") -> DataFrame:
+    """Add the number of ``df``'s rows on each row's patient-day; null when a key is null.
+
+    The count is a map-side combined aggregate joined back on the
+    patient-day, not a window: a window would hold a busy patient-day (the
+    walk-in placeholder's, say) in one task, while the join lets adaptive
+    execution split a skewed key.  The count side has one row per
+    patient-day, so the join never multiplies rows.
+    """
     keys_known = F.col("file_no").isNotNull() & F.col("txn_date").isNotNull()
-    return F.when(
-        keys_known, F.count(F.lit(1)).over(Window.partitionBy(*PATIENT_DAY))
+    counts = (
+        df.filter(keys_known)
+        .groupBy(*PATIENT_DAY)
+        .agg(F.count(F.lit(1)).alias(name))
+        .select(*[F.col(k).alias(f"_d_{k}") for k in PATIENT_DAY], name)
     )
+    cond = [df[k] == counts[f"_d_{k}"] for k in PATIENT_DAY]
+    return df.join(counts, cond, "left").drop(*[f"_d_{k}" for k in PATIENT_DAY])
 
 
 def _matched_invoice_lines(typed: DataFrame, births: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def eligible_service_counts(
     return (
         with_age(with_birth_dates(service_lines(typed), births), "service_date", "_age")
         .filter(age_at_least_or_below("_age", below, at_least))
-        .withColumn("num_billings", _day_count())
+        .transform(with_day_count)
         .select(*COUNT_COLUMNS)
     )
 
@@ -90,7 +102,7 @@ def incentive_counts(typed: DataFrame) -> DataFrame:
     """Incentive lines with the number of incentive lines of their patient-day."""
     return (
         incentive_lines(typed)
-        .withColumn("num_billings", _day_count())
+        .transform(with_day_count)
         .select(*LINE_COLUMNS, "num_billings")
     )
 
