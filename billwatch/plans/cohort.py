@@ -165,30 +165,59 @@ def registry_card_history(registry: DataFrame) -> DataFrame:
 
     Rows of a patient are ordered by export time, source file and card (nulls
     first); a period starts where the card text differs from the previous
-    row's, null equal to null.
+    row's, null equal to null, and ends where the next period starts.
+
+    A window over a whole patient would hold a file number that carries a
+    third of all rows in one task.  The previous and next rows are found
+    within (patient, export day) instead; the rows across a day boundary come
+    from one aggregated row per (patient, day), and only those small rows are
+    ordered per patient.
     """
-    keyed = registry.select(
-        to_id("file_number").alias("file_no"), "health_care_card", "exported_at", "source_file"
-    ).filter(F.col("file_no") != -1)
-    w = Window.partitionBy("file_no").orderBy(
-        F.col("exported_at").asc_nulls_first(),
-        F.col("source_file").asc_nulls_first(),
-        F.col("health_care_card").asc_nulls_first(),
+    order_cols = ("exported_at", "source_file", "health_care_card")
+    keyed = (
+        registry.select(
+            to_id("file_number").alias("file_no"), "health_care_card", "exported_at", "source_file"
+        )
+        .filter(F.col("file_no") != -1)
+        # Rows without an export time sort first, so they take the lowest day.
+        .withColumn("_day", F.coalesce(F.unix_date(F.to_date("exported_at")), F.lit(-(2**31))))
     )
-    starts = keyed.withColumn("_prev", F.lag(F.struct("health_care_card")).over(w)).filter(
-        F.col("_prev").isNull() | ~F.col("_prev.health_care_card").eqNullSafe(F.col("health_care_card"))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    in_day = Window.partitionBy("file_no", "_day").orderBy(*order)
+    by_day = Window.partitionBy("file_no").orderBy("_day")
+
+    # Struct ordering is ascending with nulls first in each field, as above.
+    day_last = (
+        keyed.groupBy("file_no", "_day")
+        .agg(F.max(F.struct(*order_cols)).alias("_last"))
+        .select("file_no", "_day", F.lag("_last").over(by_day).alias("_before"))
     )
-    w2 = Window.partitionBy("file_no").orderBy(
-        F.col("exported_at").asc_nulls_first(),
-        F.col("source_file").asc_nulls_first(),
-        F.col("health_care_card").asc_nulls_first(),
+    rows = (
+        keyed.withColumn("_first_in_day", F.row_number().over(in_day) == 1)
+        .withColumn("_lag", F.lag(F.struct(*order_cols)).over(in_day))
+        .join(day_last, ["file_no", "_day"])
     )
-    return starts.select(
-        "file_no",
-        "health_care_card",
-        F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(w2).alias("valid_to"),
-        F.lead(F.lit(1)).over(w2).isNull().alias("is_current"),
+    prev = F.when(F.col("_first_in_day"), F.col("_before")).otherwise(F.col("_lag"))
+    starts = rows.filter(
+        prev.isNull() | ~prev["health_care_card"].eqNullSafe(F.col("health_care_card"))
+    ).select("file_no", "_day", *order_cols)
+
+    day_first = (
+        starts.groupBy("file_no", "_day")
+        .agg(F.min(F.struct(*order_cols)).alias("_first"))
+        .select("file_no", "_day", F.lead("_first").over(by_day).alias("_after"))
+    )
+    nxt = F.coalesce(F.lead(F.struct(*order_cols)).over(in_day), F.col("_after"))
+    return (
+        starts.join(day_first, ["file_no", "_day"])
+        .withColumn("_next", nxt)
+        .select(
+            "file_no",
+            "health_care_card",
+            F.col("exported_at").alias("valid_from"),
+            F.col("_next.exported_at").alias("valid_to"),
+            F.col("_next").isNull().alias("is_current"),
+        )
     )
 
 
