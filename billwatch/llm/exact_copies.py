@@ -66,8 +66,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ),
         "recipes",
     )
-    groups = recipes.groupBy("recipe").agg(
-        F.max("id").alias("keep_id"), F.count("*").alias("group_size")
+    # Written first, so that the join below may split a recipe that many rows share.
+    groups = stage(
+        recipes.groupBy("recipe").agg(
+            F.max("id").alias("keep_id"), F.count("*").alias("group_size")
+        ),
+        "recipe-groups",
     )
     return recipes.join(groups, "recipe").select(
         F.col("id").alias(id_col),
