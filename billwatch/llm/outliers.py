@@ -106,10 +106,15 @@ def concentrate(bands: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit(rows: DataFrame) -> DataFrame:
-    """(cohort, centre, inverse) for rows (cohort, x): the robust estimate."""
+    """(cohort, centre, inverse) for rows (cohort, x): the robust estimate of every
+    cohort with enough rows."""
     p = len(FEATURES)
     parts = [F.percentile_approx(F.col("x")[i], F.array(*map(F.lit, (0.25, 0.5, 0.75))), F.lit(1000)) for i in range(p)]
-    quartiles = rows.groupBy("cohort").agg(*(q.alias(f"q{i}") for i, q in enumerate(parts)))
+    quartiles = (
+        rows.groupBy("cohort")
+        .agg(F.count("*").alias("n"), *(q.alias(f"q{i}") for i, q in enumerate(parts)))
+        .filter(F.col("n") >= LEAST)
+    )
     scale = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, 2) + FLOORS[i] ** 2 for i in range(p)]
     model = quartiles.select(
         "cohort",
@@ -172,9 +177,7 @@ def outliers(
     placed = rows.join(large.withColumn("own", F.lit(True)), "both", "left").withColumn(
         "cohort", F.when(F.col("own"), F.col("both")).otherwise(F.col("first"))
     )
-    fitted = placed.filter("NOT base_failed").select("cohort", "x")
-    enough = fitted.groupBy("cohort").count().filter(F.col("count") >= LEAST).select("cohort")
-    model = fit(fitted.join(enough, "cohort", "left_semi"))
+    model = fit(placed.filter("NOT base_failed").select("cohort", "x"))
     return (
         placed.join(model.alias("model"), "cohort", "left")
         .withColumn("distance", distance())

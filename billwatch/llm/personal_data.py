@@ -161,23 +161,23 @@ def transducers() -> list[Transducer]:
 def finder() -> Callable[[str], list[dict]]:
     """A function from a text to its personal data, disguised or plain."""
     table, steps = homoglyphs(), transducers()
-    foreign = re.compile("[" + INVISIBLE + "".join(map(chr, table)) + "]").search
+    foreign = {*INVISIBLE, *map(chr, table)}
     bracketed = re.compile(r"(?i)[\[({<]\s*(?:" + "|".join((*AT_WORDS, *DOT_WORDS, "@", r"\.")) + r")\s*[\])}>]").search
     # Words without which neither an address nor a number is spelled out.
     words = {*DIGITS, *DOT_WORDS}
 
     def disguised(text: str) -> bool:
         return bool(
-            (not text.isascii() and foreign(text))
-            or bracketed(text)
+            bracketed(text)
             or not words.isdisjoint(text.lower().replace("-", " ").split())
         )
 
     def find(text: str) -> list[dict]:
         plain = identifiers(text)
         found = [(*span, True) for span in plain]
-        if disguised(text):
-            rewritten, maps = text.translate(table) if foreign(text) else text, []
+        imitated = not text.isascii() and not foreign.isdisjoint(text)
+        if imitated or disguised(text):
+            rewritten, maps = text.translate(table) if imitated else text, []
             for step in steps:
                 rewritten, back = step(rewritten)
                 maps.append(back)
