@@ -138,6 +138,38 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
     return F.arrow_udf(apply, returnType="double")
 
 
+def judge(docs: DataFrame, trusted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Learn from ``docs``; returns a function that adds ``perplexity``, ``limit``
+    and ``kept``, packed as the column ``fluency``, to the rows it is given."""
+    texts = docs.select("doc_id", "lang", text_or_empty("text").alias("text"))
+    ids = trusted.select("doc_id").distinct()
+    # The list of ids grows with the documents, so texts meet it by exchange.
+    model = train(texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text"))
+    packed = "struct<perplexity:double,limit:double,kept:boolean>"
+    if model is None:
+        return lambda rows: rows.withColumn(
+            "fluency", F.struct(F.lit(None), F.lit(None), F.length(text_or_empty("text")) > 0).cast(packed)
+        )
+    score = scorer(docs.sparkSession, model)
+    scored = stage(texts.select("doc_id", "lang", score("text").alias("perplexity")), "perplexities")
+    known = scored.join(ids, "doc_id", "left_semi")
+    limit = F.percentile_approx("perplexity", SHARE, 10000) * ROOM
+    limits = stage(known.groupBy("lang").agg(limit.alias("limit")), "fluency-limits")
+    overall = known.agg(limit.alias("limit")).first()["limit"]
+
+    def add(rows: DataFrame) -> DataFrame:
+        found = rows.withColumn("fluency", score(text_or_empty("text"))).alias("rows")
+        own = F.col("rows.lang").eqNullSafe(F.col("limits.lang"))
+        most = F.coalesce("limits.limit", F.lit(overall))
+        value = F.col("rows.fluency")
+        verdict = F.struct(value, most, F.coalesce(value <= most, F.lit(False))).cast(packed)
+        return found.join(limits.alias("limits"), own, "left").select(
+            *(F.col(f"rows.`{c}`") for c in rows.columns), verdict.alias("fluency")
+        )
+
+    return add
+
+
 def fluency(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, ``perplexity``, its language's
     ``limit`` and ``kept``.
@@ -149,27 +181,7 @@ def fluency(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     character stays.  Repeated rows stay, an empty table gives an empty result,
     and other columns are ignored.
     """
-    texts = docs.select("doc_id", "lang", text_or_empty("text").alias("text"))
-    ids = trusted.select("doc_id").distinct()
-    model = train(texts.join(ids, "doc_id", "left_semi").select("text"))
-    if model is None:
-        nothing = F.lit(None).cast("double")
-        return texts.select(
-            "doc_id", nothing.alias("perplexity"), nothing.alias("limit"), (F.length("text") > 0).alias("kept")
-        )
-    score = scorer(docs.sparkSession, model)
-    scored = stage(texts.select("doc_id", "lang", score("text").alias("perplexity")), "perplexities")
-    known = scored.join(ids, "doc_id", "left_semi")
-    limit = (F.percentile_approx("perplexity", SHARE, 10000) * ROOM).alias("limit")
-    limits = known.groupBy("lang").agg(limit)
-    overall = known.agg(limit).first()["limit"]
-    own = F.col("scored.lang").eqNullSafe(F.col("limits.lang"))
-    return (
-        scored.alias("scored")
-        .join(limits.alias("limits"), own, "left")
-        .withColumn("limit", F.coalesce("limit", F.lit(overall)))
-        .select("doc_id", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept"))
-    )
+    return judge(docs, trusted)(docs.select("doc_id", "lang", "text")).select("doc_id", "fluency.*")
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,8 +192,7 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def fluent_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier keeps."""
-    kept = fluency(docs, trusted).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return judge(docs, trusted)(docs).filter("fluency.kept").drop("fluency")
 
 
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
