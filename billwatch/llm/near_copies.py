@@ -230,7 +230,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "neighbourhoods",
     )
     tiles = (
-        texts.join(members, texts["id"].eqNullSafe(members["first"]))
+        # The list of members grows with the documents, so texts meet it by exchange.
+        texts.join(members.hint("shuffle_hash"), texts["id"].eqNullSafe(members["first"]))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "neighbourhood",
@@ -264,7 +265,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest id."""
     first = near_copies(docs).select(F.col("class_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    return docs.join(first.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
