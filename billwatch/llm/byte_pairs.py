@@ -169,41 +169,36 @@ def _read(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(Vocabulary(path))
 
 
-def token_ids(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
-    """A column function from a text to its array of token ids."""
-    shared = _read(spark, path)
+def decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
+    """A function from ids to their text; bytes that are not UTF-8 become
+    replacement characters, and unknown ids give nothing."""
+    known = vocabulary.bytes_of
+    table = [known.get(i, b"") for i in range(max(known) + 1)]
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder(shared.value)
-        for texts in batches:
-            ids = [encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+    def decode(ids: list[int]) -> str:
+        return b"".join(map(table.__getitem__, ids)).decode("utf-8", "replace")
 
-    return F.arrow_udf(apply, returnType="array<int>")
+    return decode
 
 
-def token_text(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
-    """A column function from token ids to their text; bytes that are not UTF-8
-    become replacement characters, and unknown ids give nothing."""
+def tokens(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
+    """A column function from a text to (token_ids, decoded): its ids, and the text
+    that these decode to."""
     shared = _read(spark, path)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = shared.value.bytes_of
-        table = [known.get(i, b"") for i in range(max(known) + 1)]
-        for lists in batches:
-            yield pa.array(
-                [
-                    b"".join(map(table.__getitem__, ids.values.to_pylist() if ids.is_valid else ())).decode(
-                        "utf-8", "replace"
-                    )
-                    for ids in lists
-                ],
-                pa.string(),
-            )
-
-    return F.arrow_udf(apply, returnType="string")
+        encode, decode = encoder(shared.value), decoder(shared.value)
+        for texts in batches:
+            ids, decoded = [], []
+            for text in texts:
+                ids.append(encode(text.as_py() or ""))
+                decoded.append(decode(ids[-1].tolist()))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+
+    return F.arrow_udf(apply, returnType="struct<token_ids:array<int>,decoded:string>")
 
 
 def default_vocabulary() -> str:
@@ -215,11 +210,8 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
     """One row per row of ``docs``: its id, ``token_ids`` and the text ``decoded``
     from them.  Null texts count as empty and have no tokens; repeated rows stay,
     an empty table gives an empty result, and other columns are ignored."""
-    spark = docs.sparkSession
-    encode, decode = token_ids(spark, path), token_text(spark, path)
-    return docs.select(id_col, encode(text_or_empty(text_col)).alias("token_ids")).withColumn(
-        "decoded", decode("token_ids")
-    )
+    found = tokens(docs.sparkSession, path)(text_or_empty(text_col))
+    return docs.select(id_col, found.alias("found")).select(id_col, "found.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (
         F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == kept["text_sha256"]
     )
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept.hint("shuffle_hash"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,7 +134,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """
     copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
     joined = docs.alias("docs").join(
-        copies.alias("copies"), F.col("docs.doc_id").eqNullSafe(F.col("copies.doc_id"))
+        copies.alias("copies").hint("shuffle_hash"), F.col("docs.doc_id").eqNullSafe(F.col("copies.doc_id"))
     )
     repeated = joined.withColumn(
         "pass", F.explode(F.sequence(F.lit(1), F.col("copies.copies")))

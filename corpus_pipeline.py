@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwatch.llm.byte_pairs import default_vocabulary, token_ids, token_text
+from billwatch.llm.byte_pairs import default_vocabulary, tokens
 from billwatch.llm.common import stage, text_or_empty
 from billwatch.llm.exact_copies import without_copies
 from billwatch.llm.fluency import fluent_documents, trusted_ids
@@ -41,15 +41,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    path = default_vocabulary()
-    encode, decode = token_ids(spark, path), token_text(spark, path)
-    return docs.withColumn("token_ids", encode(text_or_empty("text"))).select(
+    found = tokens(spark, default_vocabulary())(text_or_empty("text"))
+    return docs.withColumn("found", found).select(
         "doc_id",
         "lang",
         "source",
-        F.size("token_ids").alias("n_tokens"),
-        "token_ids",
-        (decode("token_ids") == text_or_empty("text")).alias("decodes"),
+        F.size("found.token_ids").alias("n_tokens"),
+        "found.token_ids",
+        (F.col("found.decoded") == text_or_empty("text")).alias("decodes"),
     )
 
 
