@@ -26,7 +26,7 @@ from billwatch.llm.common import text_or_empty
 # How byte-level vocabularies split a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces that one worker remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 600_000, 64
+REMEMBERED, LONGEST = 450_000, 64
 # Nodes under one node of the segment tree.
 FAN = 32
 NEVER = 1 << 60
