@@ -39,8 +39,8 @@ CHECKS = (24, 48, 96, VALUES)
 TOLERANCE = 1e-7
 # Texts in a block; a task holds two blocks.
 BLOCK = 1000
-# Word hashes that one worker remembers.
-REMEMBERED = 1_000_000
+# Word hashes that one task remembers.
+REMEMBERED = 300_000
 
 
 class WordHashes(dict):
@@ -129,6 +129,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch["id"], pa.array(names, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["id", "node", "bands"]
         )
+    HASHES.clear()  # the worker lives on
 
 
 def compare(rows: list[dict], least: dict[int, int]) -> list[tuple[bytes, int, bytes]]:
@@ -200,6 +201,7 @@ def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [pa.array(node, pa.binary()), pa.array(links, pa.int64()), pa.array(label, pa.binary())],
                 ["node", "links", "label"],
             )
+    HASHES.clear()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
