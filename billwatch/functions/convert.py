@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from billwatch import rules
 
 ColumnOrName = Column | str
+DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -43,8 +44,13 @@ def to_money(c: ColumnOrName) -> Column:
 
 
 def parse_date_lenient(c: ColumnOrName, pattern: str = rules.DATE_PATTERN) -> Column:
-    """Day/month/year text as a date; null when the text is not a valid date."""
-    return F.try_to_date(_col(c), pattern)
+    """Day/month/year text as a date; null when the text is not a valid date.
+
+    Day and month have one or two digits; a pattern alone would also read
+    ``001/3/2024``.
+    """
+    text = _col(c)
+    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, pattern))
 
 
 def parse_date_strict(
@@ -56,7 +62,7 @@ def parse_date_strict(
     offending text in the message, so a bad export cannot pass silently.
     """
     text = _col(c)
-    parsed = F.try_to_date(text, pattern)
+    parsed = parse_date_lenient(text, pattern)
     return F.when(text.isNull(), F.lit(None).cast("date")).when(
         parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid {name} text: '"), text, F.lit("'"))),

@@ -44,11 +44,10 @@ def _shortcut(labels: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node.
 
-    Raises when the labels have not settled after ``max_rounds`` rounds
-    rather than returning partial components.
+    Rounds go on until no label changes, which a finite graph reaches.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -60,7 +59,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .agg(F.least(F.col("src"), F.min("dst")).alias("label"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), F.col("label")
         )
@@ -77,4 +76,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -66,7 +66,7 @@ def _with_rank(lines: DataFrame) -> DataFrame:
         F.col(c).asc_nulls_last() for c in LINE_COLUMNS if c not in ("txn_date", "service_date")
     ]
     local = Window.partitionBy(*day_keys).orderBy(*order)
-    rank = (F.col("_offset") + F.row_number().over(local)).cast("int")
+    rank = F.col("_offset") + F.row_number().over(local)
     return joined.withColumn("_rank", F.when(F.col("_cancel").isNotNull(), rank)).drop("_offset")
 
 

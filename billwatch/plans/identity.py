@@ -27,8 +27,8 @@ def nfc(names: pd.Series) -> pd.Series:
 
 
 def normalised_name(c) -> F.Column:
-    """NFC, trimmed, inner white space runs as one space, upper case."""
-    return F.upper(F.regexp_replace(F.trim(nfc(c)), r"\s+", " "))
+    """NFC, white space runs as one space, trimmed, upper case."""
+    return F.upper(F.trim(F.regexp_replace(nfc(c), r"\s+", " ")))
 
 
 def card_memberships(registry: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def site_quality_summary(raw: DataFrame, late_days: int = rules.STREAM_LATE_DAYS
     main = raw.groupBy(site.alias("site")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("file_no").alias("patients"),
-        F.count(F.when(to_id("invoice_no") == -1, 1)).alias("bad_invoices"),
+        F.count(F.when(_not_decimal("invoice_no"), 1)).alias("bad_invoices"),
         F.count(F.when(F.col("item").isNull(), 1)).alias("null_items"),
         F.count(F.when(_days_exported_after(txn) > late_days, 1)).alias("late_rows"),
     )

@@ -3,9 +3,10 @@
 Staff fill the report's three review columns (10990 Billed (Y/N), Processed
 By (Initials), Notes).  The next run's worklist should keep those entries on
 the rows they were made for.  Rows are matched across runs by the service
-line they describe: file, invoice, item and service date.  Entries are first
-reduced to one per key (a filled entry beats an empty one, then the greatest
-entry), so the join never multiplies the next run's rows.
+line they describe: file, invoice, item and service date.  Where several rows
+share these, entries and rows are numbered in the same order and matched by
+number too, so each entry lands on one row and none replaces another.  Entries
+whose row has gone are returned on their own.
 
 A row staff mark as not billed ('N') with their initials is a confirmed
 miss; each confirmed service line becomes one proposed incentive line.
@@ -13,7 +14,9 @@ miss; each confirmed service line becomes one proposed incentive line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch import rules
@@ -26,33 +29,34 @@ CONFIRMED_MISS = "N"
 PROPOSED_STATUS = "Proposed"
 
 
-def typed_report_keys(report_text: DataFrame) -> DataFrame:
-    """A report read back as text, with its match key typed like the worklist's."""
-    return report_text.select(
+# What tells rows of one key apart, compared as text since a report holds text.
+DETAILS = ("date_of_birth", "document", "staff", "amount", "patient")
+
+
+def numbered(rows: DataFrame, *last: Column) -> DataFrame:
+    """``rows`` with ``_n``, their place among the rows of the same key."""
+    order = [F.col(c).cast("string").asc_nulls_last() for c in DETAILS]
+    return rows.withColumn("_n", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*order, *last)))
+
+
+def review_entries(report_text: DataFrame) -> DataFrame:
+    """The rows of a report read back that staff filled in, with typed keys, numbered."""
+    typed = report_text.select(
         F.col("file").try_cast("bigint").alias("file"),
         F.col("invoice").try_cast("bigint").alias("invoice"),
-        F.col("item"),
+        "item",
         F.to_date("service_date", "yyyy-MM-dd").alias("service_date"),
+        *DETAILS,
         *[F.btrim(F.col(c)).alias(c) for c in REVIEW_COLUMNS],
+        "line_no",
     )
+    filled = F.coalesce(*REVIEW_COLUMNS).isNotNull()
+    return numbered(typed.filter(filled), F.col("line_no"))
 
 
-def entries_per_key(report: DataFrame) -> DataFrame:
-    """One review entry per row key: filled entries first, then the greatest."""
-    filled = report.filter(
-        F.col("billed_10990").isNotNull()
-        | F.col("processed_by").isNotNull()
-        | F.col("notes").isNotNull()
-    )
-    best = F.max(
-        F.struct(
-            F.col("processed_by").isNotNull().alias("_by"),
-            *[F.col(c) for c in REVIEW_COLUMNS],
-        )
-    )
-    return filled.groupBy(*ROW_KEY).agg(best.alias("_e")).select(
-        *ROW_KEY, *[F.col(f"_e.{c}").alias(c) for c in REVIEW_COLUMNS]
-    )
+def _matched(entries: DataFrame, rows: DataFrame) -> Column:
+    same = [entries[c].eqNullSafe(rows[c]) for c in (*ROW_KEY, "_n")]
+    return reduce(Column.__and__, same)
 
 
 def carry_reviews(previous_report: DataFrame, worklist: DataFrame) -> DataFrame:
@@ -60,18 +64,19 @@ def carry_reviews(previous_report: DataFrame, worklist: DataFrame) -> DataFrame:
 
     ``carried`` tells whether a row found an entry.
     """
-    entries = entries_per_key(typed_report_keys(previous_report)).select(
-        *[F.col(k).alias(f"_p_{k}") for k in ROW_KEY],
-        *[F.col(c).alias(f"_p_{c}") for c in REVIEW_COLUMNS],
-        F.lit(True).alias("_p_hit"),
-    )
-    cond = [worklist[k].eqNullSafe(entries[f"_p_{k}"]) for k in ROW_KEY]
-    joined = worklist.join(entries, cond, "left")
+    entries, rows = review_entries(previous_report), numbered(worklist)
+    hit = entries["_n"].isNotNull()
     cols = [
-        F.coalesce(F.col(f"_p_{c}"), F.col(c)).alias(c) if c in REVIEW_COLUMNS else F.col(c)
+        F.when(hit, entries[c]).otherwise(rows[c]).alias(c) if c in REVIEW_COLUMNS else rows[c]
         for c in WORKLIST
     ]
-    return joined.select(*cols, F.coalesce(F.col("_p_hit"), F.lit(False)).alias("carried"))
+    return rows.join(entries, _matched(entries, rows), "left").select(*cols, hit.alias("carried"))
+
+
+def entries_without_row(previous_report: DataFrame, worklist: DataFrame) -> DataFrame:
+    """Review entries that no row of the next worklist takes up."""
+    entries, rows = review_entries(previous_report), numbered(worklist)
+    return entries.join(rows, _matched(entries, rows), "left_anti").select(*ROW_KEY, *REVIEW_COLUMNS, "line_no")
 
 
 def incentive_tariff(typed: DataFrame) -> DataFrame:
@@ -91,25 +96,44 @@ def incentive_tariff(typed: DataFrame) -> DataFrame:
     ).select("fee_type", F.col("amount").alias("_amount"), F.col("analysis_group").alias("_group"))
 
 
-def billing_proposals(reviewed: DataFrame, typed: DataFrame) -> DataFrame:
-    """One proposed incentive line per confirmed service line, in billing-line columns.
+def _confirmed_with_tariff(reviewed: DataFrame, typed: DataFrame) -> DataFrame:
+    """Each confirmed service line once, with the tariff of its fee type.
 
-    A confirmed row has billed_10990 'N' and initials.  Equal worklist rows
-    (repeated by birth-date spellings) describe one service line and give
-    one proposal.  The amount and group are the incentive tariff of the
-    line's fee type, learned from the incentive lines already billed.
+    A worklist repeats a line for every spelling of the patient's birth date;
+    lines equal in all else and in their place within a spelling are one line,
+    while genuine repeats keep their own.
     """
+    line = [*ROW_KEY, "patient", "account_payer_type", "document", "staff", "amount", "fee_type"]
+    place = F.row_number().over(Window.partitionBy(*line, "date_of_birth").orderBy("processed_by"))
     confirmed = (
         reviewed.filter(
             (F.upper(F.col("billed_10990")) == CONFIRMED_MISS) & F.col("processed_by").isNotNull()
         )
-        .select(*ROW_KEY, "patient", "account_payer_type", "document", "processed_by", "fee_type")
-        .dropDuplicates([*ROW_KEY])
+        .withColumn("_place", place)
+        .groupBy(*line, "_place")
+        .agg(F.min("processed_by").alias("processed_by"))
     )
     tariff = incentive_tariff(typed)
-    with_fee = confirmed.join(tariff, confirmed["fee_type"].eqNullSafe(tariff["fee_type"]), "left").drop(
-        tariff["fee_type"]
+    same = confirmed["fee_type"].eqNullSafe(tariff["fee_type"])
+    return confirmed.join(tariff, same, "left").drop(tariff["fee_type"])
+
+
+def unpriced_confirmations(reviewed: DataFrame, typed: DataFrame) -> DataFrame:
+    """Confirmed service lines whose fee type has never carried an incentive, so
+    that no amount is known; they cannot be submitted yet."""
+    return _confirmed_with_tariff(reviewed, typed).filter(F.col("_amount").isNull()).select(
+        *ROW_KEY, "patient", "fee_type", "processed_by"
     )
+
+
+def billing_proposals(reviewed: DataFrame, typed: DataFrame) -> DataFrame:
+    """One proposed incentive line per confirmed service line, in billing-line columns.
+
+    A confirmed row has billed_10990 'N' and initials.  The amount and group
+    are the incentive tariff of the line's fee type, learned from the incentive
+    lines already billed; lines without one are in ``unpriced_confirmations``.
+    """
+    with_fee = _confirmed_with_tariff(reviewed, typed).filter(F.col("_amount").isNotNull())
     return with_fee.select(
         F.col("file").alias("file_no"),
         F.col("patient"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch import rules
-from billwatch.functions import render_date
+from billwatch.functions import parse_date_lenient, render_date
 from billwatch.operators.birthdates import patient_birth_dates
 from billwatch.operators.ordering import first_per_group
 from billwatch.operators.reconcile import day_count_mismatches, invoice_candidates
@@ -137,7 +137,7 @@ def worklist_deduplicated(worklist: DataFrame) -> DataFrame:
 def billing_month_slice(raw: DataFrame, month: dt.date) -> DataFrame:
     """Raw billing rows whose billing date falls in the month starting on ``month``."""
     start = F.lit(month)
-    parsed = F.try_to_date("txn_date", rules.DATE_PATTERN)
+    parsed = parse_date_lenient("txn_date")
     return raw.filter((parsed >= start) & (parsed < F.add_months(start, 1)))
 
 

@@ -116,7 +116,7 @@ def detected_encoding(content: Column) -> Column:
 def decoded_text(content: Column, encoding: Column) -> Column:
     """A file's text in ``encoding`` (a census name), without a byte-order mark."""
     return (
-        F.when(encoding == UTF8_BOM, F.decode(F.substring(content, 4, 1 << 30), "UTF-8"))
+        F.when(encoding == UTF8_BOM, F.make_valid_utf8(F.substring(content, F.lit(4), F.length(content)).cast("string")))
         .when(encoding == UTF8, F.decode(content, "UTF-8"))
         .otherwise(F.decode(content, "ISO-8859-1"))
     )
@@ -137,7 +137,8 @@ def file_census(files: DataFrame) -> DataFrame:
     census runs as a single map stage with no shuffle.
     """
     content = F.col("content")
-    enc = detected_encoding(content)
+    # A file that starts with the mark is named for it, whatever follows.
+    enc = F.when(_has_bom(content), F.lit(UTF8_BOM)).otherwise(detected_encoding(content))
     staged = files.select(
         "file_id",
         "folder",

@@ -9,7 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 from billwatch.plans import report as P
-from billwatch.plans.review import billing_proposals, carry_reviews
+from billwatch.plans.review import billing_proposals, carry_reviews, entries_without_row, unpriced_confirmations
 from billwatch.session import scratch_path
 
 SCHEMA = (
@@ -34,7 +34,7 @@ def test_entries_follow_their_rows(spark):
     previous = spark.createDataFrame(
         [
             row(1, 10, "23", D1, review=("N", "KT", "call, then bill")),
-            row(1, 10, "23", D1),  # a repeat of the same line, left empty
+            row(1, 10, "23", D1, review=("Y", "KT", None)),  # an equal line, billed
             row(2, 20, "36", D2, review=("Y", "AB", None)),
             row(3, 30, "23", D1, review=("N", "CD", None)),  # resolved since
         ],
@@ -50,7 +50,10 @@ def test_entries_follow_their_rows(spark):
     by_file = {}
     for r in got:
         by_file.setdefault(r["file"], []).append(r)
-    assert all(r["billed_10990"] == "N" and r["notes"] == "call, then bill" for r in by_file[1])
+    # Both entries on equal lines survive, each on a row of its own.
+    assert sorted((r["billed_10990"], r["notes"]) for r in by_file[1]) == [("N", "call, then bill"), ("Y", None)]
+    gone = entries_without_row(P.read_report(spark, path), nxt).collect()
+    assert [(r["file"], r["processed_by"]) for r in gone] == [(3, "CD")]
     assert by_file[2][0]["processed_by"] == "AB" and by_file[2][0]["carried"]
     assert by_file[4][0]["billed_10990"] is None and not by_file[4][0]["carried"]
 
@@ -58,8 +61,10 @@ def test_entries_follow_their_rows(spark):
 def test_confirmed_rows_become_one_line_each(spark):
     reviewed = spark.createDataFrame(
         [
+            # Two equal lines are two services.
             row(1, 10, "23", D1, review=("N", "KT", None)),
             row(1, 10, "23", D1, review=("N", "KT", None)),
+            row(4, 40, "23", D1, fee="Private", review=("N", "KT", None)),
             row(1, 10, "36", D1, fee="Reduced", review=("n", "KT", None)),
             row(2, 20, "23", D2, review=("Y", "AB", None)),
             row(3, 30, "23", D2, review=("N", None, None)),
@@ -78,7 +83,10 @@ def test_confirmed_rows_become_one_line_each(spark):
     )
     got = sorted(billing_proposals(reviewed, typed).collect(), key=lambda r: r["for_item"])
     assert [(r["file_no"], r["for_item"], r["amount"]) for r in got] == [
+        (1, "23", Decimal("7.10")),
         (1, "23", Decimal("7.10")),
         (1, "36", Decimal("6.00")),
     ]
+    # No incentive was ever billed for this fee type.
+    assert [r["file"] for r in unpriced_confirmations(reviewed, typed).collect()] == [4]
     assert all(r["item"] == "10990" and r["staff"] == "KT" for r in got)
