@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch import rules
-from billwatch.functions import is_incentive
+from billwatch.functions import is_incentive, parse_date_lenient, to_id
 from billwatch.operators.ordering import first_per_group
 from billwatch.plans.worklist import REVIEW_COLUMNS, WORKLIST
 
@@ -35,10 +35,23 @@ DETAILS = ("date_of_birth", "document", "staff", "amount", "patient")
 
 def numbered(rows: DataFrame, *last: Column) -> DataFrame:
     """``rows`` with ``_n``, their place among the rows of the same key."""
-    order = [F.col(c).cast("string").asc_nulls_last() for c in DETAILS]
+    order = [F.col(c).cast("string").asc_nulls_last() for c in DETAILS if c in rows.columns]
     return rows.withColumn("_n", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*order, *last)))
 
 
+def typed_entries(entries: DataFrame) -> DataFrame:
+    """Collected review entries (``entry_id`` rises down the report), numbered."""
+    typed = entries.select(
+        F.col("file_no").alias("file"),
+        to_id("invoice_no").alias("invoice"),
+        "item",
+        parse_date_lenient("service_date").alias("service_date"),
+        *[F.btrim(F.col(c)).alias(c) for c in REVIEW_COLUMNS],
+        F.col("entry_id").alias("line_no"),
+    )
+    return numbered(typed, F.col("line_no"))
+
+
 def review_entries(report_text: DataFrame) -> DataFrame:
     """The rows of a report read back that staff filled in, with typed keys, numbered."""
     typed = report_text.select(
@@ -59,12 +72,12 @@ def _matched(entries: DataFrame, rows: DataFrame) -> Column:
     return reduce(Column.__and__, same)
 
 
-def carry_reviews(previous_report: DataFrame, worklist: DataFrame) -> DataFrame:
-    """The next worklist with the previous report's entries on matching rows.
+def carry_reviews(entries: DataFrame, worklist: DataFrame) -> DataFrame:
+    """The next worklist with numbered entries of an earlier report on matching rows.
 
     ``carried`` tells whether a row found an entry.
     """
-    entries, rows = review_entries(previous_report), numbered(worklist)
+    rows = numbered(worklist)
     hit = entries["_n"].isNotNull()
     cols = [
         F.when(hit, entries[c]).otherwise(rows[c]).alias(c) if c in REVIEW_COLUMNS else rows[c]
@@ -73,9 +86,9 @@ def carry_reviews(previous_report: DataFrame, worklist: DataFrame) -> DataFrame:
     return rows.join(entries, _matched(entries, rows), "left").select(*cols, hit.alias("carried"))
 
 
-def entries_without_row(previous_report: DataFrame, worklist: DataFrame) -> DataFrame:
+def entries_without_row(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     """Review entries that no row of the next worklist takes up."""
-    entries, rows = review_entries(previous_report), numbered(worklist)
+    rows = numbered(worklist)
     return entries.join(rows, _matched(entries, rows), "left_anti").select(*ROW_KEY, *REVIEW_COLUMNS, "line_no")
 
 

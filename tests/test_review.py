@@ -9,7 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 from billwatch.plans import report as P
-from billwatch.plans.review import billing_proposals, carry_reviews, entries_without_row, unpriced_confirmations
+from billwatch.plans.review import billing_proposals, carry_reviews, entries_without_row, review_entries, unpriced_confirmations
 from billwatch.session import scratch_path
 
 SCHEMA = (
@@ -45,14 +45,14 @@ def test_entries_follow_their_rows(spark):
         [row(1, 10, "23", D1), row(1, 10, "23", D1), row(2, 20, "36", D2), row(4, 40, "23", D2)],
         SCHEMA,
     )
-    got = carry_reviews(P.read_report(spark, path), nxt).collect()
+    got = carry_reviews(review_entries(P.read_report(spark, path)), nxt).collect()
     assert len(got) == 4
     by_file = {}
     for r in got:
         by_file.setdefault(r["file"], []).append(r)
     # Both entries on equal lines survive, each on a row of its own.
     assert sorted((r["billed_10990"], r["notes"]) for r in by_file[1]) == [("N", "call, then bill"), ("Y", None)]
-    gone = entries_without_row(P.read_report(spark, path), nxt).collect()
+    gone = entries_without_row(review_entries(P.read_report(spark, path)), nxt).collect()
     assert [(r["file"], r["processed_by"]) for r in gone] == [(3, "CD")]
     assert by_file[2][0]["processed_by"] == "AB" and by_file[2][0]["carried"]
     assert by_file[4][0]["billed_10990"] is None and not by_file[4][0]["carried"]
