@@ -188,7 +188,8 @@ def tokens(spark: SparkSession, path: str) -> Callable[[str | Column], Column]:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, decode = encoder(shared.value), decoder(shared.value)
-        for texts in batches:
+        # Few texts at a time, so that little is held beside the batch itself.
+        for texts in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             ids, decoded = [], []
             for text in texts:
                 ids.append(encode(text.as_py() or ""))
