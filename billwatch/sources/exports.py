@@ -4,28 +4,27 @@ An export tree holds one folder per site and kind (``site001/transactions``,
 ``site001/attendance``, ``site001/dsp``).  Files differ in encoding, column
 order and layout, and the folders hold stray non-CSV files.
 
-Reading works in two passes.  A census scans each file's bytes once as a
-``binaryFile`` source, on the executors, to learn its encoding and header.
-Only that per-file metadata (path, encoding, header) reaches the driver,
-which groups files by layout and reads each group with Spark's CSV source,
-binding the header's names to the canonical column names.  The groups are
-combined by name, so the plan grows with the number of layouts, not of
-files, and each group's files split across tasks like any CSV scan.
+Files are read as lines of bytes, so a large one splits across tasks.  One
+pass finds each file's header and whether all its lines are UTF-8; that table
+of one row per file is joined to the lines, which are then decoded, parsed and
+bound to columns by header name.  No list of files or layouts passes through
+Spark's driver, and the plan is the same for any number of them.  Where a
+folder's encoding and header are known, ``load_declared_layout`` takes them as
+given and sets aside the files that differ.
 """
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from billwatch import rules
 from billwatch.functions import null_tokens_to_null
+from billwatch.session import scratch_path, shared_dir
 
 BOM = bytes([0xEF, 0xBB, 0xBF])
 
@@ -176,90 +175,76 @@ def kind_glob(root: str, kind: str) -> str:
     return os.path.join(root, "*", kind, "*.csv")
 
 
-def file_layouts(
-    spark: SparkSession, root: str, kind: str, detect: bool = True
-) -> list[tuple[str, str, tuple[str, ...]]]:
-    """(path, read encoding, header names) of every CSV export of ``kind``.
+def csv_lines(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
+    """The lines of every CSV export of ``kind`` as bytes, blank ones left out.
 
-    The bytes are read and measured on the executors; only one short row per
-    file comes back.  With ``detect`` off every file reads as ISO-8859-1.
-    Files whose header is empty are left out: they hold no records.
+    The text source drops a leading byte-order mark and passes bytes that are
+    not UTF-8 on unchanged.  ``_id`` rises down each block of a file.  None when the
+    tree has no such file.
     """
     try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.csv")
-            .load(kind_glob(root, kind))
-        )
+        lines = spark.read.text(kind_glob(root, kind))
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return []
+            return None
         raise
-    content = F.col("content")
-    enc = detected_encoding(content) if detect else F.lit(LATIN1)
-    head = F.substring(content, 1, 1 << 16)
-    text = decoded_text(
-        F.when(_has_bom(head), F.substring(head, 4, 1 << 16)).otherwise(head),
-        F.when(enc == UTF8_BOM, F.lit(UTF8)).otherwise(enc),
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("_first_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    ).filter(F.btrim("value", F.lit(rules.WHITESPACE)) != "")
+
+
+def _text(value: Column, encoding: Column) -> Column:
+    latin1 = F.decode(value.cast("binary"), LATIN1)
+    return F.when(encoding == LATIN1, latin1).otherwise(value)
+
+
+def file_headers(lines: DataFrame, encoding: str | None = None) -> DataFrame:
+    """One row per file: its encoding, its header's names and where the header stands.
+
+    Without a given ``encoding`` a file is UTF-8 when every line is, and
+    ISO-8859-1 otherwise.  The aggregate combines before its shuffle, so a file
+    costs one short row per task that reads it.
+    """
+    first = F.min(F.when(F.col("_first_block"), F.struct("_id", "value")))
+    valid = F.every(F.is_valid_utf8("value"))
+    found = F.lit(encoding) if encoding else F.when(valid, F.lit(UTF8)).otherwise(F.lit(LATIN1))
+    files = lines.groupBy("path").agg(first.alias("_first"), found.alias("encoding"))
+    header = _text(F.col("_first.value"), F.col("encoding"))
+    unquoted = F.transform(F.split(header, ",", -1), lambda h: F.regexp_replace(h, '^"(.*)"$', "$1"))
+    return files.select(
+        "path", "encoding", unquoted.alias("names"), F.col("_first._id").alias("_header_id")
     )
-    header = F.regexp_replace(_first_line(text), "\r$", "")
-    rows = files.select(
-        "path",
-        F.when(enc == LATIN1, F.lit(LATIN1)).otherwise(F.lit(UTF8)).alias("encoding"),
-        header.alias("header"),
-    ).collect()
-    out = []
-    for r in rows:
-        if r["header"] is None or r["header"].strip() == "":
-            continue
-        names = tuple(h.strip().strip('"').strip() for h in r["header"].split(","))
-        out.append((r["path"], r["encoding"], names))
-    return out
 
 
-def read_layout_group(
-    spark: SparkSession,
-    paths: list[str],
-    encoding: str,
-    header: tuple[str, ...],
-    names: Mapping[str, str],
-    columns: Iterable[str],
-    null_tokens: Iterable[str],
+def parsed_records(
+    lines: DataFrame, files: DataFrame, width: int, null_tokens: Iterable[str]
 ) -> DataFrame:
-    """One layout's files as text columns ``columns``, bound by header name.
+    """The data records of ``files`` as arrays of ``width`` fields, with their header's names.
 
-    Spark's CSV source reads the files (split across tasks, first line of
-    each file dropped) under positional names; each header name that
-    ``names`` knows is renamed to its column and every other column of
-    ``columns`` is null.  Quotes are unwrapped and doubled quotes undone;
-    whole fields equal to a null token become null.
+    Quotes are unwrapped and doubled quotes undone; then fields equal to a null
+    token become null.  Both sides come from the same scan, so a header is known
+    by its ``_id``.
     """
-    schema = T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]
-    )
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    position = {}
-    for i, h in enumerate(header):
-        target = names.get(h)
-        if target is not None and target not in position:
-            position[target] = i
     tokens = list(null_tokens)
-    cols = []
-    for c in columns:
-        if c in position:
-            cols.append(null_tokens_to_null(F.col(f"_c{position[c]}"), tokens).alias(c))
-        else:
-            cols.append(F.lit(None).cast("string").alias(c))
-    cols.append(F.col("_metadata.file_name").alias("file_name"))
-    return df.select(*cols)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    record = F.from_csv(_text(F.col("value"), F.col("encoding")), schema, {"quote": '"', "escape": '"'})
+    return (
+        lines.join(files, "path")
+        .filter(F.col("_id") != F.col("_header_id"))
+        .select("file_name", "names", record.alias("_record"))
+        .select(
+            "file_name",
+            "names",
+            F.transform(
+                F.array(*[F.col(f"_record._c{i}") for i in range(width)]),
+                lambda field: null_tokens_to_null(field, tokens),
+            ).alias("fields"),
+        )
+    )
 
 
 def read_export_kind(
@@ -274,29 +259,61 @@ def read_export_kind(
 ) -> DataFrame:
     """Every CSV export of ``kind`` under ``root`` as one table of text columns.
 
-    Files are grouped by (encoding, header); each group is one CSV scan and
-    the scans are combined by name.  A header-only file yields no rows.
-    With ``required`` set, a tree holding no CSV export of the kind raises.
+    ``names`` maps header names to columns; a column whose header a file lacks
+    is null there, and fields equal to a null token become null.  With
+    ``detect`` off every file reads as ISO-8859-1.  A header-only file yields no
+    rows.  With ``required`` set, a tree holding no CSV export of the kind raises.
     """
     columns = list(columns)
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = defaultdict(list)
-    for path, encoding, header in file_layouts(spark, root, kind, detect):
-        groups[(encoding, header)].append(path)
-    if not groups:
+    lines = csv_lines(spark, root, kind)
+    width = None
+    if lines is not None:
+        shared_dir(spark)
+        trimmed = F.transform("names", lambda h: F.btrim(h, F.lit(rules.WHITESPACE)))
+        files = file_headers(lines, None if detect else LATIN1).withColumn("names", trimmed).checkpoint()
+        width = files.agg(F.max(F.size("names"))).first()[0]
+    if width is None:
         if required:
             raise FileNotFoundError(f"no CSV export of kind '{kind}' under {root}")
-        schema = T.StructType(
-            [T.StructField(c, T.StringType()) for c in [*columns, "file_name"]]
-        )
-        return spark.createDataFrame([], schema)
-    parts = [
-        read_layout_group(spark, sorted(paths), enc, header, names, columns, null_tokens)
-        for (enc, header), paths in sorted(groups.items())
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*columns, "file_name"]))
+    header_of = {column: header for header, column in names.items()}
+    # A header the file lacks has position 0, and reading field -1 gives null.
+    fields = [
+        F.get("fields", F.array_position("names", F.lit(header_of[c])).cast("int") - 1).alias(c)
+        for c in columns
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parsed_records(lines, files, width, null_tokens).select(*fields, "file_name")
+
+
+def load_declared_layout(
+    spark: SparkSession,
+    root: str,
+    kind: str = "attendance",
+    header: Iterable[str] = tuple(ATTENDANCE_HEADERS),
+    encoding: str = LATIN1,
+    null_tokens: Iterable[str] = rules.SCAN_NULL_TOKENS,
+) -> tuple[DataFrame, DataFrame]:
+    """The records of the exports that have exactly ``header``, and the files set aside.
+
+    ``encoding`` is ISO-8859-1 or UTF-8 and is not checked.  A file whose first
+    line differs from ``header`` in a name or in their order is left out whole,
+    so no value lands under a wrong name.  The second table lists those files'
+    paths; files of no bytes hold no records and are in neither table.
+    """
+    header = list(header)
+    lines = csv_lines(spark, root, kind)
+    if lines is None:
+        raise FileNotFoundError(f"no CSV export of kind '{kind}' under {root}")
+    declared = F.array(*[F.lit(h) for h in header])
+    fitting = file_headers(lines, encoding).filter(F.col("names") == declared)
+    records = parsed_records(lines, fitting, len(header), null_tokens).select(
+        *[F.get("fields", F.lit(i)).alias(h) for i, h in enumerate(header)], "file_name"
+    )
+    # Only the listing is read here, not the files' content.
+    listed = spark.read.format("binaryFile").load(kind_glob(root, kind)).select("path")
+    local = F.regexp_replace("path", "^file:/+", "file:///")
+    known = fitting.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    return records, listed.withColumn("path", local).join(known.withColumn("path", local), "path", "left_anti")
 
 
 def scan_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +330,14 @@ def scan_card_reports(spark: SparkSession, root: str) -> DataFrame:
     return read_export_kind(spark, root, "dsp", names, DSP_SCAN_COLUMNS)
 
 
+def _staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table in the shared folder: the audit reads its inputs several
+    times, and the exports are parsed once."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def load_billing_exports(spark: SparkSession, root: str) -> DataFrame:
     """Transactions exports as a raw billing table (file number as a whole number)."""
     raw = read_export_kind(
@@ -324,7 +349,7 @@ def load_billing_exports(spark: SparkSession, root: str) -> DataFrame:
         null_tokens=rules.AUDIT_NULL_TOKENS,
         required=True,
     )
-    return raw.withColumn("file_no", _whole_number("file_no"))
+    return _staged(raw.withColumn("file_no", _whole_number("file_no")), "billing-exports")
 
 
 def load_attendance_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -338,7 +363,7 @@ def load_attendance_exports(spark: SparkSession, root: str) -> DataFrame:
         null_tokens=rules.AUDIT_NULL_TOKENS,
         required=True,
     )
-    return raw.withColumn("file_no", _whole_number("file_no"))
+    return _staged(raw.withColumn("file_no", _whole_number("file_no")), "attendance-exports")
 
 
 def _whole_number(name: str) -> Column:

@@ -184,3 +184,30 @@ def test_audit_from_folders_types_the_columns(spark, tree):
     # details of each equal candidate line, so two lines give four rows.
     rows = [r for r in got.collect() if r["file"] == 12]
     assert len(rows) == 4 and all(r["invoice"] == 101 for r in rows)
+
+
+def test_long_utf8_files_keep_characters_at_any_offset(spark, tmp_path):
+    folder = tmp_path / "site001" / "dsp"
+    os.makedirs(folder)
+    head = "FILE_NUMBER,PATIENT_SURNAME,PATIENT_FIRSTNAME,PATIENT_HEALTH_CARE_CARD,AGE\n1,"
+    # The two bytes of the accented letter stand on both sides of byte 65,536.
+    text = head + "x" * (65535 - len(head)) + "é,Zoë,,40\n"
+    assert text.encode()[65535:65537] == "é".encode()
+    (folder / "long.csv").write_bytes(text.encode())
+    (row,) = folders.mixed_encoding_scan(spark, str(tmp_path)).collect()
+    assert row["PATIENT_SURNAME"].endswith("xé") and row["PATIENT_FIRSTNAME"] == "Zoë"
+
+
+def test_declared_layout_sets_other_files_aside(spark, tmp_path):
+    folder = tmp_path / "site 1" / "attendance"
+    os.makedirs(folder)
+    swapped = ATT.replace("File_Number,Patient_Name", "Patient_Name,File_Number")
+    files = {"fits.csv": BOM + ATT.encode(), "swapped.csv": swapped.encode(), "empty.csv": b"",
+             "header only.csv": ATT.split("\n")[0].encode(), "notes.txt": b"none"}
+    for name, data in files.items():
+        (folder / name).write_bytes(data)
+    rows, aside = X.load_declared_layout(spark, str(tmp_path))
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got[0] == ("10", "SMITH, RenÃ©e", "05/03/1950", "01/03/2024", "DA", "fits.csv")
+    assert [r[0] for r in got] == ["10", "11", "12"]
+    assert sorted(os.path.basename(r["path"]) for r in aside.collect()) == ["swapped.csv"]
