@@ -12,6 +12,7 @@ from billwatch.plans import identity as I
 from billwatch.plans import model as OM
 from billwatch.plans import metrics as M
 from billwatch.plans import quality as Q
+from billwatch.plans import recovery as RC
 from billwatch.session import scratch_path
 from billwatch.sources.tables import read_table
 
@@ -89,6 +90,19 @@ def net_reversals(spark: SparkSession, folder: str) -> DataFrame:
     return V.net_reversals(_lines(spark, folder))
 
 
+def owed_incentives(spark: SparkSession, folder: str) -> DataFrame:
+    """How many incentives each eligible patient-day still lacks."""
+    codes = read_table(spark, folder, "exclusion_codes")
+    return RC.owed_incentives(_lines(spark, folder), _births(spark, folder), codes)
+
+
+def claimed_incentives_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Review entries that state a billed incentive which no export shows."""
+    return RC.claimed_incentives_missing(
+        read_table(spark, folder, "review_entries"), _lines(spark, folder)
+    )
+
+
 def unmatched_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """Negative lines left after cancellation."""
     return V.unmatched_reversals(_lines(spark, folder))

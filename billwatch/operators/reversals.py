@@ -20,28 +20,20 @@ def _sign() -> F.Column:
     return F.when(F.col("amount") > 0, F.lit(1)).when(F.col("amount") < 0, F.lit(-1))
 
 
-def _with_rank(lines: DataFrame) -> DataFrame:
-    """Lines with their sign and, in groups that hold both signs, the rank to cancel.
+def _cancelling_days(keyed: DataFrame) -> DataFrame:
+    """Per (group, sign, billing date) of groups holding both signs: how many lines of
+    each sign cancel, and how many of the sign stand on earlier dates.
 
     A window over a whole group would put a hot group (the walk-in
-    placeholder's unreadable invoices, say) into one task.  Instead lines
-    are counted per (group, sign, billing date), a map-side combined
-    aggregate; those small counts give each group's number of cancelling
-    pairs and each date's offset, the group's lines of that sign on earlier
-    dates.  A line's rank is its offset plus its row number within its
-    (group, sign, date), so no task holds more than one group's day.
+    placeholder's unreadable invoices, say) into one task.  These counts combine
+    before their shuffle and hold one row per group's day.
     """
-    keyed = lines.select(
-        *LINE_COLUMNS,
-        _sign().alias("_sign"),
-        F.abs(F.col("amount")).alias("_size"),
-    )
     keys = [*GROUP, "_size"]
     day_keys = [*keys, "_sign", "txn_date"]
     per_day = (
         keyed.filter(F.col("_sign").isNotNull())
         .groupBy(*day_keys)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_copies").alias("_c"))
     )
     pairs = (
         per_day.groupBy(*keys)
@@ -55,26 +47,47 @@ def _with_rank(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*keys, "_sign").orderBy(F.col("txn_date").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    days = (
+    return (
         per_day.join(pairs, [per_day[k].eqNullSafe(pairs[f"_g{k}"]) for k in keys])
         .withColumn("_offset", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
         .select(*[F.col(k).alias(f"_j{k}") for k in day_keys], "_cancel", "_offset")
     )
-    cond = [keyed[k].eqNullSafe(days[f"_j{k}"]) for k in day_keys]
-    joined = keyed.join(days, cond, "left").drop(*[f"_j{k}" for k in day_keys])
+
+
+def net_copies(counted: DataFrame) -> DataFrame:
+    """Typed lines that each stand for ``copies`` equal ones, with the copies left
+    after reversals cancel.
+
+    A line's copies rank after those of earlier dates and, within its date, after
+    those of lines sorting before it; the first ``_cancel`` of each sign go.  Only
+    lines of days that take part are ranked, the others pass straight on.
+    """
+    keyed = counted.select(
+        *LINE_COLUMNS,
+        _sign().alias("_sign"),
+        F.abs(F.col("amount")).alias("_size"),
+        F.col("copies").alias("_copies"),
+    )
+    days = _cancelling_days(keyed)
+    day_keys = [*GROUP, "_size", "_sign", "txn_date"]
+    same_day = [keyed[k].eqNullSafe(days[f"_j{k}"]) for k in day_keys]
     order = [F.col(c).asc_nulls_last() for c in ("txn_date", "service_date")] + [
         F.col(c).asc_nulls_last() for c in LINE_COLUMNS if c not in ("txn_date", "service_date")
     ]
-    local = Window.partitionBy(*day_keys).orderBy(*order)
-    rank = F.col("_offset") + F.row_number().over(local)
-    return joined.withColumn("_rank", F.when(F.col("_cancel").isNotNull(), rank)).drop("_offset")
+    local = Window.partitionBy(*day_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_offset") + F.sum("_copies").over(local)
+    ranked = (
+        keyed.join(days, same_day)
+        .withColumn("copies", F.least(F.col("_copies"), last - F.col("_cancel")))
+        .filter(F.col("copies") > 0)
+    )
+    untouched = keyed.join(days, same_day, "left_anti").withColumn("copies", F.col("_copies"))
+    return untouched.select(*LINE_COLUMNS, "copies").unionByName(ranked.select(*LINE_COLUMNS, "copies"))
 
 
 def net_reversals(lines: DataFrame) -> DataFrame:
     """Typed lines left after each negative line cancels one positive line of its size."""
-    ranked = _with_rank(lines)
-    keep = F.col("_rank").isNull() | (F.col("_rank") > F.col("_cancel"))
-    return ranked.filter(keep).select(*LINE_COLUMNS)
+    return net_copies(lines.withColumn("copies", F.lit(1))).drop("copies")
 
 
 def unmatched_reversals(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ TABLES = (
     "registry",
     "exclusion_codes",
     "export_files",
+    "review_entries",
     "lineitem",
     "orders",
     "customer",
