@@ -10,8 +10,9 @@ rules differ on purpose and are separate parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billwatch import rules
 from billwatch.functions import age_at_least_or_below, age_between, age_outside
@@ -28,6 +29,12 @@ PATIENT_DAY = ("file_no", "txn_date")
 COUNT_COLUMNS = ("file_no", "patient", "invoice_no", "item", "txn_date", "birth_date", "num_billings")
 
 
+def keys_known(lines: DataFrame) -> Column:
+    """Whether a line's patient-day is known; a file number may be paired with its site."""
+    paired = isinstance(lines.schema["file_no"].dataType, StructType)
+    return F.col("file_no.number" if paired else "file_no").isNotNull() & F.col("txn_date").isNotNull()
+
+
 def with_day_count(df: DataFrame, name: str = "num_billings") -> DataFrame:
     """Add the number of ``df``'s rows on each row's patient-day; null when a key is null.
 
@@ -37,9 +44,8 @@ def with_day_count(df: DataFrame, name: str = "num_billings") -> DataFrame:
     execution split a skewed key.  The count side has one row per
     patient-day, so the join never multiplies rows.
     """
-    keys_known = F.col("file_no").isNotNull() & F.col("txn_date").isNotNull()
     counts = (
-        df.filter(keys_known)
+        df.filter(keys_known(df))
         .groupBy(*PATIENT_DAY)
         .agg(F.count(F.lit(1)).alias(name))
         .select(*[F.col(k).alias(f"_d_{k}") for k in PATIENT_DAY], name)
@@ -113,12 +119,11 @@ def incentive_day_counts(typed: DataFrame) -> DataFrame:
     This is the distinct set of ``incentive_counts`` keys, computed with a
     map-side combined aggregate instead of a window over every line.
     """
-    keys_known = F.col("file_no").isNotNull() & F.col("txn_date").isNotNull()
     return (
         incentive_lines(typed)
         .groupBy(*PATIENT_DAY)
         .agg(F.count(F.lit(1)).alias("num_billings"))
-        .withColumn("num_billings", F.when(keys_known, F.col("num_billings")))
+        .withColumn("num_billings", F.when(keys_known(typed), F.col("num_billings")))
     )
 
 
