@@ -40,7 +40,7 @@ def test_entries_follow_their_rows(spark):
         ],
         SCHEMA,
     )
-    path = P.write_report(previous, scratch_path(spark, "review-test"))
+    path = P.write_report(previous, scratch_path(spark, "review-test"), "clinic")
     nxt = spark.createDataFrame(
         [row(1, 10, "23", D1), row(1, 10, "23", D1), row(2, 20, "36", D2), row(4, 40, "23", D2)],
         SCHEMA,
