@@ -225,5 +225,6 @@ def duplicate_patient_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def incentive_omission_model(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible service lines scored by the learned likelihood their incentive was omitted."""
-    scored, _ = OM.incentive_omission_scores(_lines(spark, folder), _births(spark, folder))
-    return scored
+    return OM.incentive_omission_scores(
+        _lines(spark, folder), _births(spark, folder), _registry(spark, folder)
+    )
