@@ -7,8 +7,9 @@ when a replay finds a complete folder for its id it writes nothing.  Readers
 take one complete folder per batch id, so a half-written folder left by a
 failed attempt is never read and nothing needs deleting.
 
-A folded table keeps one complete version per batch: version ``k`` is a
-function of the latest version before ``k`` and batch ``k``'s rows.
+A combined table stands for one aggregate over all batches.  Each batch adds
+only its own part, so its cost follows the batch; readers combine the parts.
+Now and then the parts so far are merged into one, which keeps reading cheap.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-PREFIX = "b"
+# Folder name prefixes: the output of one batch, and all batches up to one merged.
+BATCH = "b"
+MERGED = "m"
+
+# Batches after which the parts of a combined table are merged.
+MERGE_EVERY = 16
+
 DONE = "_SUCCESS"
 
 
@@ -29,34 +36,31 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _folder_name(batch_id: int) -> str:
-    return f"{PREFIX}{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-
-
-def committed(spark: SparkSession, table: str) -> dict[int, str]:
-    """Batch id -> one complete output folder of that batch."""
+def committed(spark: SparkSession, table: str, kind: str = BATCH) -> dict[int, str]:
+    """Batch id -> one complete folder of that batch and kind."""
     root, fs = _fs(spark, table)
     if not fs.exists(root):
         return {}
     out: dict[int, str] = {}
     for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(PREFIX)):
+        if not (status.isDirectory() and name.startswith(kind)):
             continue
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE)
         if not fs.exists(marker):
             continue
-        batch_id = int(name[len(PREFIX) :].split("-")[0])
+        batch_id = int(name[len(kind) :].split("-")[0])
         out.setdefault(batch_id, str(status.getPath()))
     return out
 
 
-def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+def commit_batch(df: DataFrame, table: str, batch_id: int, kind: str = BATCH) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``table`` unless that batch is already complete."""
     spark = df.sparkSession
-    if batch_id in committed(spark, table):
+    if batch_id in committed(spark, table, kind):
         return False
-    df.write.mode("errorifexists").parquet(f"{table}/{_folder_name(batch_id)}")
+    folder = f"{kind}{batch_id:020d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{table}/{folder}")
     return True
 
 
@@ -70,36 +74,43 @@ def read_batches(
     return spark.read.schema(schema).parquet(*paths)
 
 
-def latest_version(
-    spark: SparkSession, table: str, schema: T.StructType, before: int | None = None
-) -> DataFrame | None:
-    """The newest complete version of a folded table (older than ``before``), or None."""
-    versions = {
-        b: p for b, p in committed(spark, table).items() if before is None or b < before
-    }
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(versions[max(versions)])
+def read_combined(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A combined table as it stands: the newest merged part and the batches after it."""
+    merged = committed(spark, table, MERGED)
+    last = max(merged, default=-1)
+    paths = [p for b, p in sorted(committed(spark, table).items()) if b > last]
+    if merged:
+        paths.append(merged[last])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return combine(spark.read.schema(schema).parquet(*paths))
 
 
-def fold_batches(
+def combine_batches(
     table: str,
     schema: T.StructType,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    part: Callable[[DataFrame, int], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    merge_every: int = MERGE_EVERY,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that folds each batch into a versioned table.
+    """A ``foreachBatch`` function that adds each batch's part to a combined table.
 
-    ``merge(previous, batch)`` gives the new version from the previous one
-    (None before the first batch) and the batch's rows.  A replayed batch
-    whose version is already complete is skipped, which makes the fold
-    exactly-once even when ``merge`` is not idempotent, such as a sum.
+    ``part(batch, batch_id)`` is what a batch adds.  ``combine`` reduces any
+    union of parts to one part and must give the same result whichever parts
+    were combined before, as sums and maxima do.  A replayed batch whose part
+    is complete adds nothing, so sums count each row once.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed(spark, table):
-            return
-        previous = latest_version(spark, table, schema, before=batch_id)
-        commit_batch(merge(previous, batch), table, batch_id)
+        if batch_id not in committed(spark, table):
+            commit_batch(part(batch, batch_id), table, batch_id)
+        if batch_id - max(committed(spark, table, MERGED), default=-1) >= merge_every:
+            commit_batch(read_combined(spark, table, schema, combine), table, batch_id, MERGED)
 
     return run

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from billwatch.operators.typed import typed_billing_lines
 from billwatch.plans.cohort import registry_snapshot_merge
 from billwatch.plans.metrics import patient_day_reconciliation
+from billwatch.plans.worklist import missed_incentive_worklist
 from billwatch.session import scratch_path
-from billwatch.sources.tables import BILLING_SCHEMA, REGISTRY_SCHEMA
+from billwatch.sources.tables import ATTENDANCE_SCHEMA, BILLING_SCHEMA, REGISTRY_SCHEMA
 from billwatch.streaming import batches as B
 from billwatch.streaming import jobs as S
 
@@ -87,15 +88,59 @@ def test_a_replayed_batch_counts_once(spark):
     base = scratch_path(spark, "replay-test")
     first, _ = _billing_rows()
     batch = spark.createDataFrame(first, BILLING_SCHEMA)
-    add = S._sum_by(("week",), S.WEEKLY_COUNTS)
-    fold = B.fold_batches(base, S.WEEKLY_SCHEMA, lambda prev, b: add(prev, S.weekly_counts(b)))
-    fold(batch, 0)
-    fold(batch, 0)
-    fold(batch, 1)
-    got = S.current_version(spark, base, S.WEEKLY_SCHEMA).collect()
-    # Batch 0 counts once however often it runs; batch 1 adds the rows again.
-    # Each holds four service lines (a null item included) and one incentive.
-    assert [(r["service_lines"], r["incentive_lines"]) for r in got] == [(8, 2)]
+    combine = S.sums_by(("week",), S.WEEKLY_COUNTS)
+    add = B.combine_batches(
+        base, S.WEEKLY_SCHEMA, lambda b, _: S.weekly_counts(b), combine, merge_every=2
+    )
+    for batch_id in (0, 0, 1, 1, 2):
+        add(batch, batch_id)
+    got = B.read_combined(spark, base, S.WEEKLY_SCHEMA, combine).collect()
+    # Each of the three batches counts once however often it runs.  Each holds
+    # four service lines (a null item included) and one incentive.
+    assert [(r["service_lines"], r["incentive_lines"]) for r in got] == [(12, 3)]
+    assert list(B.committed(spark, base, B.MERGED)) == [1]
+
+
+def test_worklist_follows_incentives_and_birth_dates_that_arrive_later(spark):
+    base = scratch_path(spark, "worklist-test")
+    landing, visits_landing = f"{base}/billing", f"{base}/attendance"
+    d, later = dt.date(2024, 3, 1), T0 + dt.timedelta(days=7)
+    codes = spark.createDataFrame([], "list_name string, code string")
+
+    def visit(file_no, born, exported):
+        row = {"file_no": file_no, "birth_date": born, "exported_at": exported}
+        return tuple(row.get(f.name) for f in ATTENDANCE_SCHEMA.fields)
+
+    lines = [
+        [
+            _line(1, "100", "23", d, T0),
+            _line(2, "200", "23", d, T0),
+            _line(3, "300", "23", d, T0),
+            _line(None, "400", "23", d, T0),
+        ],
+        [
+            _line(1, "100", "10990", d, later),  # bills patient 1's service
+            _line(9, "200", "10990", d, later),  # on patient 2's invoice, so their details go
+        ],
+    ]
+    visits = [
+        [visit(1, "01/01/1940", T0), visit(2, "01/01/1940", T0), visit(None, "01/01/1940", T0)],
+        [visit(3, "01/01/2015", later)],
+    ]
+    for arrived in (1, 2):
+        _land(spark, lines[arrived - 1], BILLING_SCHEMA, landing)
+        _land(spark, visits[arrived - 1], ATTENDANCE_SCHEMA, visits_landing)
+        got = S.stream_worklist_refresh(
+            spark, landing, visits_landing, codes, f"{base}/state", f"{base}/cp", files_per_batch=1
+        )
+        want = missed_incentive_worklist(
+            typed_billing_lines(spark.createDataFrame(sum(lines[:arrived], []), BILLING_SCHEMA)),
+            spark.createDataFrame(sum(visits[:arrived], []), ATTENDANCE_SCHEMA),
+            codes,
+        )
+        assert _multiset(got) == _multiset(want)
+        files = {1, 2, None} if arrived == 1 else {2, 3, None}
+        assert {r["file"] for r in got.collect()} == files
 
 
 def test_late_registry_rows_never_replace_newer_ones(spark):
