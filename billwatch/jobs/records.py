@@ -60,9 +60,21 @@ def middle_age_incentives_without_card(spark: SparkSession, folder: str) -> Data
     )
 
 
-def registry_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The current registry: one row per file number, latest export winning."""
-    return C.registry_snapshot_merge(_registry(spark, folder))
+def registry_snapshot_merge(
+    spark: SparkSession, folder: str, target: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """The current registry: one row per file number, latest export winning.
+
+    The snapshot and the rows set aside are written to ``target``, a new folder
+    (by default under the session's shared one).  ``earlier`` is the target of
+    an earlier run, whose snapshot the exports in ``folder`` are merged into.
+    """
+    exports = _registry(spark, folder)
+    target = target or scratch_path(spark, "registry")
+    before = spark.read.parquet(f"{earlier}/snapshot") if earlier else None
+    C.unkeyed_registry_rows(exports).write.parquet(f"{target}/set_aside")
+    C.registry_snapshot_merge(exports, before).write.parquet(f"{target}/snapshot")
+    return spark.read.parquet(f"{target}/snapshot")
 
 
 def current_no_card_patients(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,9 +146,18 @@ def latest_per_file(keyed: DataFrame) -> DataFrame:
     )
 
 
-def registry_snapshot_merge(registry: DataFrame) -> DataFrame:
-    """One row per parseable file number: the latest export wins."""
-    return latest_per_file(keyed_registry(registry))
+def registry_snapshot_merge(registry: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """One row per parseable file number: the latest export wins.
+
+    With an earlier ``snapshot``, new exports are merged into it, in any order.
+    """
+    rows = keyed_registry(registry)
+    return latest_per_file(rows if snapshot is None else rows.unionByName(snapshot))
+
+
+def unkeyed_registry_rows(registry: DataFrame) -> DataFrame:
+    """The card-report rows that the snapshot sets aside: their file number gives -1."""
+    return registry.filter(to_id("file_number") == -1)
 
 
 def current_no_card_patients(registry: DataFrame) -> DataFrame:
@@ -161,7 +170,12 @@ def current_no_card_patients(registry: DataFrame) -> DataFrame:
 
 
 def registry_card_history(registry: DataFrame) -> DataFrame:
-    """One row per period in which a patient's card value held, across exports.
+    """One row per period in which a patient's card value held, across exports."""
+    return card_periods(keyed_registry(registry))
+
+
+def card_periods(keyed: DataFrame) -> DataFrame:
+    """The card periods of card-report rows keyed by file number.
 
     Rows of a patient are ordered by export time, source file and card (nulls
     first); a period starts where the card text differs from the previous
@@ -174,13 +188,9 @@ def registry_card_history(registry: DataFrame) -> DataFrame:
     ordered per patient.
     """
     order_cols = ("exported_at", "source_file", "health_care_card")
-    keyed = (
-        registry.select(
-            to_id("file_number").alias("file_no"), "health_care_card", "exported_at", "source_file"
-        )
-        .filter(F.col("file_no") != -1)
-        # Rows without an export time sort first, so they take the lowest day.
-        .withColumn("_day", F.coalesce(F.unix_date(F.to_date("exported_at")), F.lit(-(2**31))))
+    # Rows without an export time sort first, so they take the lowest day.
+    keyed = keyed.select("file_no", *order_cols).withColumn(
+        "_day", F.coalesce(F.unix_date(F.to_date("exported_at")), F.lit(-(2**31)))
     )
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     in_day = Window.partitionBy("file_no", "_day").orderBy(*order)

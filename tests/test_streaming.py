@@ -13,8 +13,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from billwatch.jobs.records import registry_snapshot_merge as registry_job
 from billwatch.operators.typed import typed_billing_lines
-from billwatch.plans.cohort import registry_snapshot_merge
+from billwatch.plans.cohort import registry_card_history, registry_snapshot_merge
 from billwatch.plans.metrics import patient_day_reconciliation
 from billwatch.plans.worklist import missed_incentive_worklist
 from billwatch.session import scratch_path
@@ -159,3 +160,35 @@ def test_late_registry_rows_never_replace_newer_ones(spark):
     assert [(r["file_no"], r["health_care_card"]) for r in got] == [(10, "555000001")]
     want = registry_snapshot_merge(spark.createDataFrame(newer + older, REGISTRY_SCHEMA))
     assert [tuple(r) for r in got] == [tuple(r) for r in want.collect()]
+
+
+def _card_report(day, *cards):
+    at = dt.datetime(2024, 1, day)
+    return [(n, "SMITH", "Ann", card, 40.0, f"site001/dsp_{day}.csv", at) for n, card in cards]
+
+
+def test_a_late_export_splits_a_card_period(spark):
+    base = scratch_path(spark, "history-test")
+    landing, folder, cp = f"{base}/landing", f"{base}/state", f"{base}/cp"
+    first = _card_report(1, ("10", "555"), ("11", None)) + _card_report(9, ("10", "555"))
+    late = _card_report(5, ("10", None), ("X", "777"))
+    _land(spark, first, REGISTRY_SCHEMA, landing)
+    assert S.stream_card_history(spark, landing, folder, cp, files_per_batch=1).count() == 2
+    _land(spark, late, REGISTRY_SCHEMA, landing)
+    got = S.stream_card_history(spark, landing, folder, cp, files_per_batch=1)
+    want = registry_card_history(spark.createDataFrame(first + late, REGISTRY_SCHEMA))
+    assert _multiset(got) == _multiset(want)
+    assert got.count() == 4
+
+
+def test_exports_merge_into_an_earlier_snapshot(spark):
+    base = scratch_path(spark, "snapshot-test")
+    newer = _card_report(9, ("10", None), ("X", "777"))
+    older = _card_report(1, ("10.0", "555"), ("11", "556"))
+    for name, rows in (("newer", newer), ("older", older)):
+        spark.createDataFrame(rows, REGISTRY_SCHEMA).write.parquet(f"{base}/{name}/registry.parquet")
+    registry_job(spark, f"{base}/newer", target=f"{base}/run1")
+    got = registry_job(spark, f"{base}/older", target=f"{base}/run2", earlier=f"{base}/run1")
+    want = registry_snapshot_merge(spark.createDataFrame(newer + older, REGISTRY_SCHEMA))
+    assert _multiset(got) == _multiset(want)
+    assert [r["file_number"] for r in spark.read.parquet(f"{base}/run1/set_aside").collect()] == ["X"]
