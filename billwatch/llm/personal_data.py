@@ -163,14 +163,16 @@ def finder() -> Callable[[str], list[dict]]:
     table, steps = homoglyphs(), transducers()
     foreign = {*INVISIBLE, *map(chr, table)}
     bracketed = re.compile(r"(?i)[\[({<]\s*(?:" + "|".join((*AT_WORDS, *DOT_WORDS, "@", r"\.")) + r")\s*[\])}>]").search
-    # Words without which neither an address nor a number is spelled out.
-    words = {*DIGITS, *DOT_WORDS}
+    # Words without which neither a number nor a whole address is spelled out, and
+    # an address of which only the @ is a word.
+    words, signs = {*DIGITS, *DOT_WORDS}, {*AT_WORDS}
+    at_host = re.compile(rf"(?i)\b(?:{'|'.join(AT_WORDS)})\s+(?:[\w-]+\.)+(?:{'|'.join(ENDINGS)})\b").search
 
     def disguised(text: str) -> bool:
-        return bool(
-            bracketed(text)
-            or not words.isdisjoint(text.lower().replace("-", " ").split())
-        )
+        if bracketed(text):
+            return True
+        found = text.lower().replace("-", " ").split()
+        return not words.isdisjoint(found) or (not signs.isdisjoint(found) and bool(at_host(text)))
 
     def find(text: str) -> list[dict]:
         plain = identifiers(text)

@@ -46,6 +46,9 @@ def test_disguised_personal_data():
     cases = {
         "write to jo.doe (at) example (dot) com now": [("email", "jo.doe (at) example (dot) com")],
         "mail jo at example dot com please": [("email", "jo at example dot com")],
+        "mail jo at example.com please": [("email", "jo at example.com")],
+        "escribe a jo arroba mail.example.es": [("email", "jo arroba mail.example.es")],
+        "look at example.comments there": [],
         "card four one one one 1111 1111 one one one one!": [("card", "four one one one 1111 1111 one one one one")],
         "call plus one five five five one two three four five six seven": [("phone", "plus one five five five one two three four five six seven")],
         "jо@exаm​ple.com": [("email", "jо@exаm​ple.com")],
