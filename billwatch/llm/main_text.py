@@ -1,9 +1,9 @@
 """Main text of web pages by comparing each with the nearest page of its host.
 
 Pages of one site share their furniture.  Pages are ordered by host and URL path,
-each is compared with the neighbour whose path is nearest, and their text lines
-are aligned by longest common subsequence: lines that both pages have are
-furniture.  What the markup itself says comes first: menus, forms, notices and the
+each is compared with the neighbour whose path is nearest and whose text is not a
+copy of its own, and their text lines are aligned by longest common subsequence:
+lines that both pages have are furniture.  What the markup itself says comes first: menus, forms, notices and the
 like go wherever they stand, and the text of a marked article stays even where a
 neighbour, perhaps a copy, repeats it.
 """
@@ -14,12 +14,15 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwatch.llm.common import stage
+
 # Elements whose content is never text of the page.
 SILENT = set("script style noscript template title iframe svg select textarea object".split())
 # Elements and class or id words of page furniture.
@@ -29,6 +32,9 @@ FURNITURE_NAMES = re.compile(
     r"|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])"
 )
 ARTICLE = {"article", "main"}
+# Share of its characters from which a page is a copy of another, such as a later
+# visit or a print version, and does not show what is furniture.
+COPY = 0.9
 # Elements that stand inside a line of text; all others end it.
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
@@ -127,13 +133,23 @@ def shared(own: list[str], other: list[str]) -> set[int]:
 
 def main_lines(page: list[Line], nearest: list[Line]) -> list[str]:
     """The lines that stay: an article's own, or else those not shared."""
+    if is_marked(page):
+        return [x.text for x in page if x.article and not x.furniture]
     common = shared([x.text for x in page], [x.text for x in nearest])
-    marked = any(x.article for x in page)
-    return [
-        x.text
-        for i, x in enumerate(page)
-        if not x.furniture and (x.article if marked else i not in common)
-    ]
+    return [x.text for i, x in enumerate(page) if not x.furniture and i not in common]
+
+
+def is_marked(page: list[Line]) -> bool:
+    return any(x.article for x in page)
+
+
+def is_copy(page: list[Line], other: list[Line]) -> bool:
+    """Whether the pages share nearly all characters outside marked furniture."""
+    own, others = ([x.text for x in lines if not x.furniture] for lines in (page, other))
+    if own == others:
+        return True
+    most = max(sum(map(len, own)), sum(map(len, others)))
+    return sum(len(own[i]) for i in shared(own, others)) >= COPY * most
 
 
 def common_prefix(a: str, b: str) -> int:
@@ -146,43 +162,76 @@ class Page(NamedTuple):
 
 
 def extract(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Main text of pages that arrive in order of host and path."""
+    """Main text of pages that arrive in order of host and path.
+
+    The first and the last host may have more pages in other ranges.  Of these
+    hosts, a page that only has copies here comes without text but with its
+    ``html``, and two further rows, ``edge``, hold pages for others to compare with.
+    """
 
-    def pages() -> Iterator[Page | None]:
+    def pages() -> Iterator[Page]:
         for batch in batches:
             for i in range(len(batch)):
                 row = {k: batch[k][i].as_py() for k in batch.schema.names}
-                yield Page(row, lines_of(row.pop("html")))
-        yield None
-
-    def near(page: Page, other: Page | None) -> int:
-        """Length of the path that both share; -1 for pages of different hosts."""
-        if other is None or not page.row["host"] or page.row["host"] != other.row["host"]:
-            return -1
-        return common_prefix(page.row["path"], other.row["path"])
-
-    out: list[dict] = []
-    before = page = None
-    for after in pages():
-        if page:
-            nearest = max((before, after), key=lambda other: near(page, other))
-            text = " ".join(main_lines(page.lines, nearest.lines if near(page, nearest) >= 0 else []))
-            out.append({"id": page.row["id"], "url": page.row["url"], "text": text})
-            if len(out) == 1000:
-                yield pa.RecordBatch.from_pylist(out, schema)
-                out = []
-        before, page = page, after
-    yield pa.RecordBatch.from_pylist(out, schema)
+                yield Page(row, lines_of(row["html"]))
+
+    def text(page: Page, *others: Page | None) -> dict:
+        nearest = max(filter(None, others), key=lambda x: common_prefix(page.row["path"], x.row["path"]), default=None)
+        lines = main_lines(page.lines, nearest.lines if nearest else [])
+        return {"id": page.row["id"], "url": page.row["url"], "text": " ".join(lines), "edge": False}
+
+    def rows() -> Iterator[dict]:
+        # Pages in a row that are copies of each other wait for the next that is not;
+        # ``before`` is the last page ahead of them.
+        first = before = None
+        waiting: list[Page] = []
+        hosts = 0
+
+        def end_host(last: bool) -> Iterator[dict]:
+            partial = bool(first.row["host"]) and (hosts == 1 or last)
+            for page in waiting:
+                if partial and not before and not is_marked(page.lines):
+                    yield {k: page.row[k] for k in ("id", "url", "host", "html")} | {"edge": False}
+                else:
+                    yield text(page, before)
+            if partial:
+                for page in (first, waiting[-1]):
+                    yield {"host": page.row["host"], "html": page.row["html"], "edge": True}
+
+        for page in pages():
+            if not first or not page.row["host"] or page.row["host"] != first.row["host"]:
+                if first:
+                    yield from end_host(False)
+                first, before, waiting = page, None, []
+                hosts += 1
+            elif is_marked(waiting[-1].lines) or not is_copy(waiting[-1].lines, page.lines):
+                for x in waiting:
+                    yield text(x, before, page)
+                before, waiting = waiting[-1], []
+            waiting.append(page)
+        if first:
+            yield from end_host(True)
+
+    found = rows()
+    while out := list(islice(found, 1000)):
+        yield pa.RecordBatch.from_pylist(out, schema)
+
+
+def compare_rest(html: str, *others: str | None) -> str:
+    """Text of a page by the first of the other pages that is not its copy."""
+    page = lines_of(html)
+    different = (x for x in map(lines_of, filter(None, others)) if not is_copy(page, x))
+    return " ".join(main_lines(page, next(different, [])))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """One row per row of ``pages`` (id, url, html): its id, ``url`` and ``text``.
 
     A null page counts as empty and has an empty text.  A page without a host, or
-    alone on its host, has no neighbour and keeps all but marked furniture.  The
-    range sort spreads a large host over many tasks; a page at the edge of a range
-    takes its neighbour within it.  Repeated rows stay, an empty table gives an
-    empty result, and other columns are ignored.
+    with nothing but copies of itself on its host, keeps all but marked furniture.
+    The range sort spreads a large host over many tasks; a page that finds only
+    copies in its range is compared with pages from the edges of others.  Repeated
+    rows stay, an empty table gives an empty result, and other columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     ordered = (
@@ -198,9 +247,21 @@ def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     )
     id_type = pages.schema[id_col].dataType
     arrow_id = pa.string() if id_type.typeName() == "string" else pa.int64()
-    schema = pa.schema([("id", arrow_id), ("url", pa.string()), ("text", pa.string())])
-    texts = ordered.mapInArrow(lambda batches: extract(batches, schema), f"id {id_type.simpleString()}, url string, text string")
-    return texts.withColumnRenamed("id", id_col)
+    strings = ("url", "text", "host", "html")
+    schema = pa.schema([("id", arrow_id), *((k, pa.string()) for k in strings), ("edge", pa.bool_())])
+    returns = f"id {id_type.simpleString()}, " + ", ".join(f"{k} string" for k in strings) + ", edge boolean"
+    found = stage(ordered.mapInArrow(lambda batches: extract(batches, schema), returns), "page-texts")
+    # Two pages of each host that differ if any do.
+    digest = F.struct(F.xxhash64("html"), "html")
+    edges = found.filter("edge").groupBy("host").agg(F.min(digest)["html"].alias("one"), F.max(digest)["html"].alias("two"))
+    rest = found.filter("NOT edge AND text IS NULL").join(edges, "host", "left")
+    compare = F.udf(compare_rest, "string")
+    return (
+        found.filter("text IS NOT NULL")
+        .select("id", "url", "text")
+        .unionAll(rest.select("id", "url", compare("html", "one", "two").alias("text")))
+        .withColumnRenamed("id", id_col)
+    )
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

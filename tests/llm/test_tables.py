@@ -7,7 +7,7 @@ import random
 import pytest
 from made_up import frame, prose
 
-from billwatch.llm import exact_copies, fluency, mixture, near_copies, outliers, shards
+from billwatch.llm import exact_copies, fluency, main_text, mixture, near_copies, outliers, shards
 
 
 def edited(text: str, rng: random.Random, times: int) -> str:
@@ -112,3 +112,16 @@ def test_fluency_on_held_out_texts(spark):
     held_out = [r["kept"] for r in rows if 200 <= r["doc_id"] < 400]
     assert sum(held_out) >= 0.98 * len(held_out)
     assert not any(r["kept"] for r in rows if r["doc_id"] >= 400)
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_pages_are_compared_with_other_texts(spark, monkeypatch, ranges):
+    # Every page of the first host comes three times; the second has one page only.
+    texts = [prose(i, 40) for i in range(9)]
+    rows = [(3 * i + k, f"http://a.org/{i}", f"<div>Our site</div><p>{t}</p><div>Call us</div>") for i, t in enumerate(texts) for k in range(3)]
+    rows.append((99, "http://b.org/", "<div>Hello</div>"))
+    split = type(spark.range(0)).repartitionByRange
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda self, *cols: split(self, ranges, *cols))
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: texts[i // 3] for i in range(27)} | {99: "Hello"}
+    assert len(found) == len(rows)
