@@ -23,9 +23,8 @@ from billwatch.llm.common import stage, text_or_empty
 
 # Symbols that characters are mapped to; 0 stands for all rare ones.
 SYMBOLS = 128
-# Share of a language's trusted texts whose perplexity sets its limit, and the
-# factor that leaves room above it.
-SHARE, ROOM = 0.99, 1.25
+# Share of a language's trusted texts that its limit keeps.
+SHARE = 0.99
 BITS = 21  # of a code point
 
 
@@ -153,7 +152,7 @@ def judge(docs: DataFrame, trusted: DataFrame) -> Callable[[DataFrame], DataFram
     score = scorer(docs.sparkSession, model)
     scored = stage(texts.select("doc_id", "lang", score("text").alias("perplexity")), "perplexities")
     known = scored.join(ids, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", SHARE, 10000) * ROOM
+    limit = F.percentile_approx("perplexity", SHARE, 10000)
     limits = stage(known.groupBy("lang").agg(limit.alias("limit")), "fluency-limits")
     overall = known.agg(limit.alias("limit")).first()["limit"]
 

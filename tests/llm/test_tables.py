@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -114,6 +115,17 @@ def test_fluency_on_held_out_texts(spark):
     assert not any(r["kept"] for r in rows if r["doc_id"] >= 400)
 
 
+def test_fluency_on_held_out_labels(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    trusted = fluency.trusted_ids(spark, folder)
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    kept = {r["doc_id"]: r["kept"] for r in fluency.fluency(docs, trusted.filter("doc_id % 2 = 0")).collect()}
+    good = [kept[r["doc_id"]] for r in trusted.filter("doc_id % 2 = 1").collect()]
+    junk = [kept[r["doc_id"]] for r in spark.read.parquet(os.path.join(folder, "labels.parquet")).filter("quality = 0").collect()]
+    assert sum(good) >= 0.97 * len(good)
+    assert sum(junk) <= 0.1 * len(junk)
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_pages_are_compared_with_other_texts(spark, monkeypatch, ranges):
     # Every page of the first host comes three times; the second has one page only.
