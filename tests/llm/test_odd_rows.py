@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from billwatch.llm import (
+    benchmark_passages,
     byte_pairs,
     exact_copies,
     fluency,
@@ -34,6 +35,9 @@ OPERATIONS = {
     "mixture": mixture.mix,
     "near copies": near_copies.near_copies,
     "secrets": secret_scan.secret_spans,
+    "benchmark passages": lambda docs: benchmark_passages.without_benchmark(
+        docs, docs.sparkSession.createDataFrame([(1, None), (None, "two words"), (3, "")], "item_id int, text string"), max_share=1
+    ),
 }
 
 
