@@ -62,11 +62,8 @@ def parse_date_strict(
     offending text in the message, so a bad export cannot pass silently.
     """
     text = _col(c)
-    parsed = parse_date_lenient(text, pattern)
-    return F.when(text.isNull(), F.lit(None).cast("date")).when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"invalid {name} text: '"), text, F.lit("'"))),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"invalid {name} text: '"), text, F.lit("'")))
+    return F.coalesce(parse_date_lenient(text, pattern), F.when(text.isNotNull(), failure.cast("date")))
 
 
 def null_tokens_to_null(

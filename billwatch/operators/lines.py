@@ -60,29 +60,16 @@ def invoice_match_status(typed: DataFrame, code: str = rules.INCENTIVE_ITEM) ->
     """Each service line paired with every incentive line of its invoice.
 
     A paired row is labelled as billed; a service line without partner keeps
-    one row labelled as missing.  The pairs are counted per invoice first, so
-    only one small row per invoice is joined back and the output is expanded
-    with ``explode``; no incentive line's columns are carried.
+    one row labelled as missing.  The partners are the bare invoice numbers of the
+    incentive lines, so a pair is made row by row in the join, also on the
+    invoice that all unreadable numbers share, and adaptive execution can
+    split that invoice over many tasks.
     """
-    partners = (
-        incentive_lines(typed, code)
-        .groupBy("invoice_no")
-        .agg(F.count(F.lit(1)).alias("_partners"))
-    )
-    return (
-        service_lines(typed, code)
-        .join(partners, "invoice_no", "left")
-        .withColumn(
-            "match_status",
-            F.when(F.col("_partners").isNull(), F.lit(rules.LABEL_MISSING)).otherwise(
-                F.lit(rules.LABEL_BILLED)
-            ),
-        )
-        .withColumn(
-            "_copy",
-            F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_partners"), F.lit(1)))),
-        )
-        .select(*LINE_COLUMNS, "match_status")
+    partners = incentive_lines(typed, code).select(F.col("invoice_no").alias("_partner"))
+    services = service_lines(typed, code)
+    status = F.when(F.col("_partner").isNull(), F.lit(rules.LABEL_MISSING)).otherwise(F.lit(rules.LABEL_BILLED))
+    return services.join(partners, services["invoice_no"] == partners["_partner"], "left").select(
+        *LINE_COLUMNS, status.alias("match_status")
     )
 
 
