@@ -12,6 +12,7 @@ from billwatch.plans import identity as I
 from billwatch.plans import model as OM
 from billwatch.plans import metrics as M
 from billwatch.plans import quality as Q
+from billwatch.plans import pairing as P
 from billwatch.plans import recovery as RC
 from billwatch.session import scratch_path
 from billwatch.sources.tables import read_table
@@ -108,6 +109,13 @@ def owed_incentives(spark: SparkSession, folder: str) -> DataFrame:
     return RC.owed_incentives(_lines(spark, folder), _births(spark, folder), codes)
 
 
+def incentive_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service line with the date of the incentive that stands for it."""
+    return P.incentive_pairing(
+        _lines(spark, folder), _births(spark, folder), read_table(spark, folder, "exclusion_codes")
+    )
+
+
 def claimed_incentives_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Review entries that state a billed incentive which no export shows."""
     return RC.claimed_incentives_missing(

@@ -31,22 +31,38 @@ def lines_exported_once(typed: DataFrame) -> DataFrame:
     return per_file.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("copies"))
 
 
+def standing_lines(typed: DataFrame, *keys: str) -> DataFrame:
+    """Lines that count, once copies and cancelled reversals are gone, as their number
+    ``n`` per ``keys``.  Lines without a patient and those of negative amount don't count."""
+    lines = net_copies(lines_exported_once(typed)).filter(
+        F.col("file_no").isNotNull() & ~F.coalesce(F.col("amount") < 0, F.lit(False))
+    )
+    return lines.groupBy(*keys).agg(F.sum("copies").alias("n"))
+
+
+def owing_services(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Service lines but those of an excluded item or fee type, which owe no incentive."""
+    services = exclude(lines.filter(~is_incentive("item")), "item", exclusion_list(codes, rules.EXCLUDED_ITEMS_LIST))
+    return exclude(services, "fee_type", exclusion_list(codes, rules.EXCLUDED_FEE_TYPES_LIST))
+
+
+def of_eligible_age(days: DataFrame, births: DataFrame) -> DataFrame:
+    """Rows whose patient, by any recorded birth date, is below 16 or above 65 on ``txn_date``."""
+    born = parsed_birth_dates(births).withColumnRenamed("file_no", "_file_no").distinct()
+    eligible = (days["file_no"] == born["_file_no"]) & age_outside(age_years("txn_date", "birth_date"))
+    return days.join(born, eligible, "left_semi")
+
+
 def owed_incentives(typed: DataFrame, births: DataFrame, codes: DataFrame) -> DataFrame:
     """Patient-days of eligible patients with more services than incentives.
 
     Services of an excluded item or fee type owe none.  A patient is eligible
     when any of their birth dates puts them below 16 or above 65 on the day.
     """
-    lines = net_copies(lines_exported_once(typed)).filter(
-        F.col("file_no").isNotNull() & ~F.coalesce(F.col("amount") < 0, F.lit(False))
-    )
     # One short row per patient-day, item and fee type goes on from here.
-    counts = lines.groupBy("file_no", "txn_date", "item", "fee_type").agg(F.sum("copies").alias("n"))
+    counts = standing_lines(typed, "file_no", "txn_date", "item", "fee_type")
     incentives = counts.filter(is_incentive("item"))
-    services = counts.filter(~is_incentive("item"))
-    services = exclude(services, "item", exclusion_list(codes, rules.EXCLUDED_ITEMS_LIST))
-    services = exclude(services, "fee_type", exclusion_list(codes, rules.EXCLUDED_FEE_TYPES_LIST))
-    both = services.withColumn("_service", F.lit(True)).unionByName(
+    both = owing_services(counts, codes).withColumn("_service", F.lit(True)).unionByName(
         incentives.withColumn("_service", F.lit(False))
     )
     days = (
@@ -58,9 +74,7 @@ def owed_incentives(typed: DataFrame, births: DataFrame, codes: DataFrame) -> Da
         .withColumn("owed", F.col("services") - F.col("incentives"))
         .filter(F.col("owed") > 0)
     )
-    born = parsed_birth_dates(births).withColumnRenamed("file_no", "_file_no").distinct()
-    eligible = (days["file_no"] == born["_file_no"]) & age_outside(age_years("txn_date", "birth_date"))
-    return days.join(born, eligible, "left_semi")
+    return of_eligible_age(days, births)
 
 
 def claimed_incentives_missing(entries: DataFrame, typed: DataFrame) -> DataFrame:
