@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from billwatch.operators import reversals as V
 from billwatch.operators.birthdates import patient_birth_dates
 from billwatch.operators.typed import typed_billing_lines
+from billwatch.plans import breaks as B
 from billwatch.plans import cohort as C
+from billwatch.plans import companions as CO
 from billwatch.plans import identity as I
 from billwatch.plans import model as OM
 from billwatch.plans import metrics as M
@@ -116,6 +118,31 @@ def incentive_pairing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def card_on_billing_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service line with the card on record on its billing date."""
+    return C.card_on_billing_date(_lines(spark, folder), _registry(spark, folder))
+
+
+def rejected_incentives_to_rebill(spark: SparkSession, folder: str) -> DataFrame:
+    """Incentives rejected as last exported and never paid."""
+    return RC.rejected_incentives_to_rebill(_lines(spark, folder))
+
+
+def time_to_incentive(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of incentives exported within so many days of the service."""
+    return RC.time_to_incentive(_lines(spark, folder), _births(spark, folder))
+
+
+def capture_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months in which a site billed incentives at a steady rate."""
+    return B.capture_breaks(_raw(spark, folder), read_table(spark, folder, "attendance"))
+
+
+def companion_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient-days that lack an item usually billed with theirs."""
+    return CO.companion_items(V.net_reversals(_lines(spark, folder)), scratch_path(spark, "companion-rules"))
+
+
 def claimed_incentives_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Review entries that state a billed incentive which no export shows."""
     return RC.claimed_incentives_missing(

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from billwatch.functions import age_years, parse_date_lenient
 
 
-def patient_birth_dates(attendance: DataFrame) -> DataFrame:
+def patient_birth_dates(attendance: DataFrame, *by: str) -> DataFrame:
     """Distinct (file number, birth date text) pairs with the parsed date.
 
     Distinct runs before parsing, so the parse touches each pair once.  Null
-    file numbers and null texts are values like any other.
+    file numbers and null texts are values like any other.  ``by`` names further
+    columns, such as a site, to keep apart.
     """
     return (
-        attendance.select("file_no", F.col("birth_date").alias("birth_date_text"))
+        attendance.select(*by, "file_no", F.col("birth_date").alias("birth_date_text"))
         .distinct()
         .withColumn("birth_date", parse_date_lenient("birth_date_text"))
     )

@@ -264,3 +264,25 @@ def registry_age_check(registry: DataFrame, births: DataFrame) -> DataFrame:
         .filter(F.col("computed_age") != F.floor("age"))
         .select("file_no", "age", "birth_date", "computed_age", "exported_at")
     )
+
+
+def card_on_billing_date(typed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each service line with the card on record on its billing date, and when it was reported.
+
+    The last report up to that date counts; both columns are null where there was
+    none.  It is looked up once per patient and day, among one report a day, so that
+    a patient's lines never meet all of the patient's reports.
+    """
+    lines = service_lines(typed).select("file_no", "invoice_no", "item", "txn_date", "doc", "amount")
+    last = F.max(F.struct("exported_at", "source_file", "health_care_card"))
+    reports = keyed_registry(registry).groupBy("file_no", F.to_date("exported_at").alias("txn_date")).agg(last.alias("report"))
+    asked = lines.filter(F.col("file_no").isNotNull()).select("file_no", "txn_date").distinct()
+    so_far = Window.partitionBy("file_no").orderBy("txn_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (
+        asked.withColumn("asked", F.lit(True))
+        .unionByName(reports, allowMissingColumns=True)
+        .withColumn("report", F.last("report", ignorenulls=True).over(so_far))
+        .filter("asked")
+        .select("file_no", "txn_date", "report.health_care_card", F.col("report.exported_at").alias("reported_at"))
+    )
+    return lines.join(known, ["file_no", "txn_date"], "left").select(*lines.columns, "health_care_card", "reported_at")

@@ -29,32 +29,37 @@ def patient_day_reconciliation(typed: DataFrame) -> DataFrame:
     )
 
 
-def _eligible_days(typed: DataFrame, births: DataFrame) -> DataFrame:
-    """Patient-days with a service line and some birth date giving an age above 65 or below 16."""
-    days = typed.filter(F.col("file_no").isNotNull() & is_service("item")).select(*DAY).distinct()
+def _eligible_days(typed: DataFrame, births: DataFrame, *by: str) -> DataFrame:
+    """Patient-days with a service line and some birth date giving an age above 65 or below 16.
+
+    ``by`` names columns of both tables whose values are looked at each on its own.
+    """
+    days = typed.filter(F.col("file_no").isNotNull() & is_service("item")).select(*by, *DAY).distinct()
     return (
-        days.join(parsed_birth_dates(births), "file_no")
+        days.join(births.filter(F.col("birth_date").isNotNull()), [*by, "file_no"])
         .filter(age_outside(age_years("txn_date", "birth_date")))
-        .select(*DAY)
+        .select(*by, *DAY)
         .distinct()
     )
 
 
-def _incentive_days(typed: DataFrame) -> DataFrame:
+def _incentive_days(typed: DataFrame, *by: str) -> DataFrame:
     return (
-        incentive_lines(typed)
-        .filter(F.col("file_no").isNotNull())
-        .select(*DAY)
+        typed.filter(is_incentive("item") & F.col("file_no").isNotNull())
+        .select(*by, *DAY)
         .distinct()
         .withColumn("_billed", F.lit(True))
     )
 
 
-def monthly_incentive_capture(typed: DataFrame, births: DataFrame) -> DataFrame:
-    """Per billing month: eligible patient-days, those carrying an incentive, and the share."""
-    days = _eligible_days(typed, births).join(_incentive_days(typed), list(DAY), "left")
+def monthly_incentive_capture(typed: DataFrame, births: DataFrame, *by: str) -> DataFrame:
+    """Per billing month: eligible patient-days, those carrying an incentive, and the share.
+
+    ``by`` names columns of both tables, such as a site, to measure each value on its own.
+    """
+    days = _eligible_days(typed, births, *by).join(_incentive_days(typed, *by), [*by, *DAY], "left")
     return (
-        days.groupBy(month_of("txn_date").alias("month"))
+        days.groupBy(*by, month_of("txn_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("eligible_days"),
             F.count("_billed").alias("days_with_incentive"),

@@ -8,7 +8,7 @@ though no export shows them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch import rules
@@ -19,6 +19,7 @@ from billwatch.operators.typed import LINE_COLUMNS
 from billwatch.plans.worklist import exclude, exclusion_list
 
 CONFIRMED_BILLED = "Y"
+PAID, REJECTED = "PAID", "REJECTED"
 
 
 def lines_exported_once(typed: DataFrame) -> DataFrame:
@@ -46,10 +47,10 @@ def owing_services(lines: DataFrame, codes: DataFrame) -> DataFrame:
     return exclude(services, "fee_type", exclusion_list(codes, rules.EXCLUDED_FEE_TYPES_LIST))
 
 
-def of_eligible_age(days: DataFrame, births: DataFrame) -> DataFrame:
-    """Rows whose patient, by any recorded birth date, is below 16 or above 65 on ``txn_date``."""
+def of_eligible_age(days: DataFrame, births: DataFrame, date: str = "txn_date") -> DataFrame:
+    """Rows whose patient, by any recorded birth date, is below 16 or above 65 on ``date``."""
     born = parsed_birth_dates(births).withColumnRenamed("file_no", "_file_no").distinct()
-    eligible = (days["file_no"] == born["_file_no"]) & age_outside(age_years("txn_date", "birth_date"))
+    eligible = (days["file_no"] == born["_file_no"]) & age_outside(age_years(date, "birth_date"))
     return days.join(born, eligible, "left_semi")
 
 
@@ -103,3 +104,53 @@ def claimed_incentives_missing(entries: DataFrame, typed: DataFrame) -> DataFram
         .join(days, ["file_no", "service_date"], "left_anti")
         .select(*claimed.columns)
     )
+
+
+def rejected_incentives_to_rebill(typed: DataFrame) -> DataFrame:
+    """Patients' service dates whose incentive was never paid and is rejected as last exported."""
+    status = F.coalesce(F.upper(F.btrim("txn_status", F.lit(rules.WHITESPACE))), F.lit(""))
+    billed = typed.filter(
+        is_incentive("item") & (F.col("amount") > 0) & F.col("file_no").isNotNull() & F.col("service_date").isNotNull()
+    )
+    by_export_day = billed.groupBy("file_no", "service_date", F.to_date("exported_at").alias("exported")).agg(
+        F.bool_or(status == PAID).alias("paid"),
+        F.bool_and(status == REJECTED).alias("rejected"),
+        F.max("amount").alias("amount"),
+    )
+    latest = F.max(F.struct(F.col("exported").alias("last_exported"), "rejected", "amount"))
+    return (
+        by_export_day.groupBy("file_no", "service_date")
+        .agg(F.bool_or("paid").alias("paid"), latest.alias("latest"))
+        .filter(~F.col("paid") & F.col("latest.rejected"))
+        .select("file_no", "service_date", "latest.last_exported", "latest.amount")
+    )
+
+
+def time_to_incentive(typed: DataFrame, births: DataFrame) -> DataFrame:
+    """Share of eligible services whose incentive is exported within so many days.
+
+    A case is a patient's service date.  Cases still without an incentive count as
+    long as they have been observed, up to the latest export, and not as if they
+    would never get one (the Kaplan-Meier estimate).
+    """
+    pair = ["file_no", "service_date"]
+    known = typed.filter(F.col("file_no").isNotNull() & F.col("service_date").isNotNull())
+    cases = known.groupBy(*pair).agg(
+        F.bool_or(~is_incentive("item")).alias("served"),
+        F.min(F.when(is_incentive("item"), F.to_date("exported_at"))).alias("billed_on"),
+    )
+    cases = of_eligible_age(cases.filter("served"), births, "service_date")
+    until = F.coalesce("billed_on", typed.select(F.to_date(F.max("exported_at"))).scalar())
+    lengths = (
+        cases.groupBy(F.greatest(F.datediff(until, "service_date"), F.lit(0)).alias("days"))
+        .agg(F.count("*").alias("cases"), F.count("billed_on").alias("billed"))
+    )
+    # One row per number of days from here on.
+    longer = Window.orderBy("days").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        lengths.withColumn("at_risk", F.sum("cases").over(longer))
+        .withColumn("billed_share", 1 - F.product(1 - F.col("billed") / F.col("at_risk")).over(so_far))
+        .filter("billed > 0")
+        .select("days", "at_risk", "billed", "billed_share")
+    )

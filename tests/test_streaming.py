@@ -2,8 +2,8 @@
 
 Every row is made up for the test.  Rows land as Parquet files in two
 arrivals; the job runs after each from the same checkpoint, which is a stop
-and a restart.  A replayed micro-batch is exercised by calling a batch
-function twice with one batch id.
+and a restart.  A micro-batch that runs again after a failure adds its updates
+once more, which the tests do by hand.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from billwatch.plans.metrics import patient_day_reconciliation
 from billwatch.plans.worklist import missed_incentive_worklist
 from billwatch.session import scratch_path
 from billwatch.sources.tables import ATTENDANCE_SCHEMA, BILLING_SCHEMA, REGISTRY_SCHEMA
-from billwatch.streaming import batches as B
 from billwatch.streaming import jobs as S
 
 T0 = dt.datetime(2024, 3, 4, 6, 0)
@@ -85,21 +84,54 @@ def test_gap_watch_matches_the_batch_counts(spark):
     assert _multiset(got) == _multiset(want.select(*got.columns))
 
 
+def _replay(spark, table):
+    """Add every update a second time."""
+    spark.read.parquet(table).write.mode("append").parquet(table)
+
+
 def test_a_replayed_batch_counts_once(spark):
     base = scratch_path(spark, "replay-test")
-    first, _ = _billing_rows()
-    batch = spark.createDataFrame(first, BILLING_SCHEMA)
-    combine = S.sums_by(("week",), S.WEEKLY_COUNTS)
-    add = B.combine_batches(
-        base, S.WEEKLY_SCHEMA, lambda b, _: S.weekly_counts(b), combine, merge_every=2
-    )
-    for batch_id in (0, 0, 1, 1, 2):
-        add(batch, batch_id)
-    got = B.read_combined(spark, base, S.WEEKLY_SCHEMA, combine).collect()
-    # Each of the three batches counts once however often it runs.  Each holds
-    # four service lines (a null item included) and one incentive.
-    assert [(r["service_lines"], r["incentive_lines"]) for r in got] == [(12, 3)]
-    assert list(B.committed(spark, base, B.MERGED)) == [1]
+    landing, table, cp = f"{base}/landing", f"{base}/table", f"{base}/cp"
+    first, second = _billing_rows()
+    for rows in (first, first, second):
+        _land(spark, rows, BILLING_SCHEMA, landing)
+        S.stream_weekly_line_counts(spark, landing, table, cp, files_per_batch=1)
+        _replay(spark, table)
+    got = S.stream_weekly_line_counts(spark, landing, table, cp)
+    want = S.weekly_counts(spark.createDataFrame(first + first + second, BILLING_SCHEMA))
+    assert _multiset(got) == _multiset(want)
+
+
+def test_overdue_incentives(spark):
+    base = scratch_path(spark, "overdue-test")
+    landing, table, cp = f"{base}/landing", f"{base}/table", f"{base}/cp"
+    d, after = dt.date(2024, 3, 1), lambda days: T0 + dt.timedelta(days=days)
+    born = [(n, "01/01/1940") for n in range(1, 9)] + [(1, "1/1/1940"), (8, "01/01/1990"), (9, "01/01/1980")]
+    attendance = spark.createDataFrame(born, "file_no bigint, birth_date string")
+    arrivals = [
+        [
+            _line(1, "1", "23", d, after(0)),  # never billed
+            _line(2, "2", "23", d, after(0)),
+            _line(2, "2", "10990", d, after(14)),  # just in time
+            _line(3, "3", "23", d, after(0)),
+            _line(3, "3", "10990", d, after(15)),  # too late
+            _line(4, "4", "23", d, after(2)),  # due only after the last export
+            _line(5, "5", "23", d, after(0)),  # billed in time, as a late row will show
+            _line(6, "6", "23", d, after(1)),  # served earlier, as a late row will show
+            _line(7, "7", "10990", d, after(0)),  # no service
+            _line(8, "8", "23", d, after(0)),  # of age by one of two birth dates
+            _line(9, "9", "23", d, after(0)),  # not of age
+        ],
+        [_line(5, "5", "10990", d, after(3)), _line(6, "6", None, d, after(0))],
+        [_line(None, "9", "23", d, after(17))],
+    ]
+    expected = [{1: 0, 3: 0, 5: 0, 8: 0}, {1: 0, 3: 0, 6: 0, 8: 0}, {1: 0, 3: 0, 4: 2, 6: 0, 8: 0}]
+    for rows, opened in zip(arrivals, expected):
+        _land(spark, rows, BILLING_SCHEMA, landing)
+        got = S.stream_overdue_incentives(spark, landing, attendance, table, cp, files_per_batch=1)
+        want = {(n, d, after(days), after(days + 14)) for n, days in opened.items()}
+        assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+        _replay(spark, table)
 
 
 def test_worklist_follows_incentives_and_birth_dates_that_arrive_later(spark):
