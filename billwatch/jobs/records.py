@@ -85,9 +85,19 @@ def current_no_card_patients(spark: SparkSession, folder: str) -> DataFrame:
     return C.current_no_card_patients(_registry(spark, folder))
 
 
-def registry_card_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Periods in which each patient's card value held."""
-    return C.registry_card_history(_registry(spark, folder))
+def registry_card_history(
+    spark: SparkSession, folder: str, target: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Periods in which each patient's card value held.
+
+    They are written to ``target``, a new folder (by default under the session's shared
+    one).  ``earlier`` is the target of an earlier run, whose periods the exports in
+    ``folder``, made since, extend or close.
+    """
+    target = target or scratch_path(spark, "card-history")
+    before = spark.read.parquet(earlier) if earlier else None
+    C.registry_card_history(_registry(spark, folder), before).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def registry_conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +263,27 @@ def approx_patients_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return M.approx_patients_by_month(_raw(spark, folder))
 
 
+def capture_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing totals per site, doctor, item and month with all subtotals."""
+    return M.capture_rollup(_lines(spark, folder))
+
+
+def staff_billing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of billing exports per site."""
+    return M.export_sessions(_raw(spark, folder))
+
+
+def patient_count_sketches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Estimated distinct patients per month over all sites, from stored sketches.
+
+    The sketches, one per site and month, are written to ``target``, a new folder (by
+    default under the session's shared one), where later questions can be put to them.
+    """
+    target = target or scratch_path(spark, "patient-sketches")
+    M.patient_sketches(_lines(spark, folder)).write.parquet(target)
+    return M.patients_from_sketches(spark.read.parquet(target), "month")
+
+
 def approx_export_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated export lag quantiles per billing month."""
     return M.approx_export_lag_quantiles(_raw(spark, folder))

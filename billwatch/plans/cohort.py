@@ -169,9 +169,17 @@ def current_no_card_patients(registry: DataFrame) -> DataFrame:
     )
 
 
-def registry_card_history(registry: DataFrame) -> DataFrame:
-    """One row per period in which a patient's card value held, across exports."""
-    return card_periods(keyed_registry(registry))
+def registry_card_history(registry: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """One row per period in which a patient's card value held, across exports.
+
+    With an earlier ``history``, exports made since are merged into it: each of its periods
+    counts as one report at its start, which a later report extends or closes.
+    """
+    rows = keyed_registry(registry)
+    if history is not None:
+        known = history.select("file_no", "health_care_card", F.col("valid_from").alias("exported_at"), F.lit("").alias("source_file"))
+        rows = rows.select(known.columns).unionByName(known)
+    return card_periods(rows)
 
 
 def card_periods(keyed: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from billwatch.operators.lines import incentive_lines, service_lines, services_w
 from billwatch.operators.typed import LINE_COLUMNS
 
 DAY = ("file_no", "txn_date")
+# Size of a patient sketch as a power of two; 12 bits estimate within about 2%.
+SKETCH_BITS = 12
+# Exports further apart belong to different bursts.
+SESSION_GAP = "3 days"
 
 
 def patient_day_reconciliation(typed: DataFrame) -> DataFrame:
@@ -188,3 +192,62 @@ def threshold_gap_lines(typed: DataFrame, births: DataFrame) -> DataFrame:
         "age_years",
         F.coalesce("has_incentive", F.lit(False)).alias("has_incentive"),
     )
+
+
+# The levels of the capture totals, from single items to everything.
+ROLLUP = ("site", "doc", "item", "month")
+
+
+def capture_rollup(typed: DataFrame) -> DataFrame:
+    """Lines, amount and incentive lines per site, doctor, item and month, with all subtotals.
+
+    ``level`` is the number of columns that a row is broken down by.  A column beyond it is
+    null because the row is a subtotal; up to it, null is a value of its own.
+    """
+    lines = typed.select(
+        F.substring_index("source_file", "/", 1).alias("site"), "doc", "item", month_of("txn_date").alias("month"), "amount"
+    )
+    # Exact counts first, so that each line is not repeated for every level.
+    counts = lines.groupBy(*ROLLUP).agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    totals = counts.withColumn("_item", F.col("item")).rollup(*ROLLUP).agg(
+        F.bit_count(F.grouping_id()).alias("_totalled"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(is_incentive("_item"), F.col("lines")).otherwise(0)).alias("incentive_lines"),
+        F.sum("amount").cast("decimal(18,2)").alias("amount"),
+    )
+    level = (F.lit(len(ROLLUP)) - F.col("_totalled")).cast("int").alias("level")
+    return totals.select(level, *ROLLUP, "lines", "incentive_lines", "amount")
+
+
+def patient_sketches(typed: DataFrame) -> DataFrame:
+    """A sketch of the distinct patients billed per site and month, to store and combine."""
+    known = typed.filter(F.col("file_no").isNotNull())
+    site = F.substring_index("source_file", "/", 1).alias("site")
+    # Every site numbers its own patients.
+    patient = F.xxhash64("site", "file_no")
+    months = known.select(site, month_of("txn_date").alias("month"), "file_no")
+    return months.groupBy("site", "month").agg(F.hll_sketch_agg(patient, SKETCH_BITS).alias("patients"))
+
+
+def patients_from_sketches(sketches: DataFrame, *by: str) -> DataFrame:
+    """Estimated distinct patients per ``by``, over any choice of stored sketches."""
+    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients"))
+
+
+def export_sessions(billing: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Bursts of billing exports per site: exports follow each other within ``gap``.
+
+    ``started`` and ``ended`` are the first and last export of a burst.
+    """
+    files = billing.groupBy("source_file", "exported_at").agg(F.count("*").alias("lines"))
+    site = F.substring_index("source_file", "/", 1).alias("site")
+    return (
+        files.groupBy(site, F.session_window("exported_at", gap).alias("burst"))
+        .agg(
+            F.min("exported_at").alias("started"),
+            F.max("exported_at").alias("ended"),
+            F.countDistinct("source_file").alias("files"),
+            F.sum("lines").alias("lines"),
+        )
+        .drop("burst")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billwatch import rules
 from billwatch.functions import is_incentive, is_service, parse_date_lenient, to_id
+from billwatch.operators.birthdates import parsed_birth_dates
 from billwatch.operators.typed import typed_billing_lines
 
 RAW_LINE_COLUMNS = (
@@ -158,16 +159,20 @@ def birth_date_conflicts(attendance: DataFrame) -> DataFrame:
 
 def patients_without_birth_date(typed: DataFrame, births: DataFrame) -> DataFrame:
     """Billed patients with no attendance row giving a usable birth date."""
-    usable = births.filter(F.col("birth_date").isNotNull()).select("file_no").distinct()
+    usable = parsed_birth_dates(births).select("file_no").distinct().withColumn("_usable", F.lit(True))
+    # Lines are counted before the join, and an outer join keeps it there: Spark would move
+    # an anti join below the aggregate, where a busy patient's lines meet in one task.
     return (
         typed.filter(F.col("file_no").isNotNull())
-        .join(usable, "file_no", "left_anti")
         .groupBy("file_no")
         .agg(
             F.count(F.when(is_service("item"), 1)).alias("service_lines"),
             F.min("txn_date").alias("first_txn_date"),
             F.max("txn_date").alias("last_txn_date"),
         )
+        .join(usable, "file_no", "left")
+        .filter(F.col("_usable").isNull())
+        .drop("_usable")
     )
 
 

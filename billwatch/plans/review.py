@@ -64,7 +64,8 @@ def review_entries(report_text: DataFrame) -> DataFrame:
         "line_no",
     )
     filled = F.coalesce(*REVIEW_COLUMNS).isNotNull()
-    return numbered(typed.filter(filled), F.col("line_no"))
+    # Rows left blank count too, so that an entry keeps its row's number.
+    return numbered(typed, F.col("line_no")).filter(filled)
 
 
 def _matched(entries: DataFrame, rows: DataFrame) -> Column:

@@ -175,8 +175,19 @@ def kind_glob(root: str, kind: str) -> str:
     return os.path.join(root, "*", kind, "*.csv")
 
 
+def empty_files(spark: SparkSession, glob: str) -> list[str]:
+    """Paths of files without bytes, which Spark's own sources leave out of their listings."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or () if f.isFile() and f.getLen() == 0]
+
+
+def is_blank(line: str = "value") -> Column:
+    return F.btrim(line, F.lit(rules.WHITESPACE)) == ""
+
+
 def csv_lines(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
-    """The lines of every CSV export of ``kind`` as bytes, blank ones left out.
+    """The lines of every CSV export of ``kind`` as bytes.
 
     The text source drops a leading byte-order mark and passes bytes that are
     not UTF-8 on unchanged.  ``_id`` rises down each block of a file.  None when the
@@ -194,7 +205,7 @@ def csv_lines(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("_first_block"),
         F.monotonically_increasing_id().alias("_id"),
-    ).filter(F.btrim("value", F.lit(rules.WHITESPACE)) != "")
+    )
 
 
 def _text(value: Column, encoding: Column) -> Column:
@@ -269,6 +280,7 @@ def read_export_kind(
     width = None
     if lines is not None:
         shared_dir(spark)
+        lines = lines.filter(~is_blank())
         trimmed = F.transform("names", lambda h: F.btrim(h, F.lit(rules.WHITESPACE)))
         files = file_headers(lines, None if detect else LATIN1).withColumn("names", trimmed).checkpoint()
         width = files.agg(F.max(F.size("names"))).first()[0]
@@ -298,7 +310,7 @@ def load_declared_layout(
     ``encoding`` is ISO-8859-1 or UTF-8 and is not checked.  A file whose first
     line differs from ``header`` in a name or in their order is left out whole,
     so no value lands under a wrong name.  The second table lists those files'
-    paths; files of no bytes hold no records and are in neither table.
+    paths, those of empty files included.
     """
     header = list(header)
     lines = csv_lines(spark, root, kind)
@@ -306,11 +318,12 @@ def load_declared_layout(
         raise FileNotFoundError(f"no CSV export of kind '{kind}' under {root}")
     declared = F.array(*[F.lit(h) for h in header])
     fitting = file_headers(lines, encoding).filter(F.col("names") == declared)
-    records = parsed_records(lines, fitting, len(header), null_tokens).select(
+    records = parsed_records(lines.filter(~is_blank()), fitting, len(header), null_tokens).select(
         *[F.get("fields", F.lit(i)).alias(h) for i, h in enumerate(header)], "file_name"
     )
     # Only the listing is read here, not the files' content.
     listed = spark.read.format("binaryFile").load(kind_glob(root, kind)).select("path")
+    listed = listed.union(spark.createDataFrame([(p,) for p in empty_files(spark, kind_glob(root, kind))], "path string"))
     local = F.regexp_replace("path", "^file:/+", "file:///")
     known = fitting.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
     return records, listed.withColumn("path", local).join(known.withColumn("path", local), "path", "left_anti")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from billwatch.jobs import records
+from billwatch.plans import metrics
 
 
 def test_distinct_patients_within_error(spark, data_dir):
@@ -43,3 +45,17 @@ def test_lag_quantiles_within_rank_error(spark, data_dir):
             at_most = sum(1 for v in values if v <= value)
             target = q * n
             assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1, (month, name)
+
+
+def test_patient_sketches_combine(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.01")
+    by_month = {r["month"]: r["patients"] for r in records.patient_count_sketches(spark, folder, str(tmp_path / "s")).collect()}
+    lines = spark.read.parquet(os.path.join(folder, "billing_lines.parquet")).filter("file_no IS NOT NULL")
+    lines = lines.selectExpr("substring_index(source_file, '/', 1) AS site", "file_no", "trunc(to_date(txn_date, 'd/M/yyyy'), 'month') AS month")
+    exact = {r["month"]: r["n"] for r in lines.groupBy("month").agg(F.countDistinct("site", "file_no").alias("n")).collect()}
+    assert by_month.keys() == exact.keys()
+    assert all(abs(by_month[m] - n) <= 0.05 * n + 1 for m, n in exact.items())
+    sketches = spark.read.parquet(str(tmp_path / "s")).filter("month >= '2024-01-01'")
+    (total,) = metrics.patients_from_sketches(sketches).collect()
+    (n,) = lines.filter("month >= '2024-01-01'").agg(F.countDistinct("site", "file_no")).first()
+    assert abs(total["patients"] - n) <= 0.05 * n

@@ -203,11 +203,14 @@ def test_declared_layout_sets_other_files_aside(spark, tmp_path):
     os.makedirs(folder)
     swapped = ATT.replace("File_Number,Patient_Name", "Patient_Name,File_Number")
     files = {"fits.csv": BOM + ATT.encode(), "swapped.csv": swapped.encode(), "empty.csv": b"",
-             "header only.csv": ATT.split("\n")[0].encode(), "notes.txt": b"none"}
+             "header only.csv": ATT.split("\n")[0].encode(), "notes.txt": b"none", "blank first.csv": b"\n" + ATT.encode()}
     for name, data in files.items():
         (folder / name).write_bytes(data)
     rows, aside = X.load_declared_layout(spark, str(tmp_path))
     got = sorted(tuple(r) for r in rows.collect())
     assert got[0] == ("10", "SMITH, RenÃ©e", "05/03/1950", "01/03/2024", "DA", "fits.csv")
     assert [r[0] for r in got] == ["10", "11", "12"]
-    assert sorted(os.path.basename(r["path"]) for r in aside.collect()) == ["swapped.csv"]
+    left = ["blank first.csv", "empty.csv", "swapped.csv"]
+    assert sorted(os.path.basename(r["path"]) for r in aside.collect()) == left
+    folders.declared_layout_load(spark, str(tmp_path), str(tmp_path / "run"))
+    assert spark.read.parquet(str(tmp_path / "run" / "set_aside")).count() == len(left)

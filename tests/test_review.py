@@ -58,6 +58,15 @@ def test_entries_follow_their_rows(spark):
     assert by_file[4][0]["billed_10990"] is None and not by_file[4][0]["carried"]
 
 
+def test_an_entry_stays_on_its_row_beside_a_blank_one(spark):
+    rows = [row(1, 10, "23", D1)[:7] + (doctor,) + row(1, 10, "23", D1, review=review)[8:] for doctor, review in
+            (("DA", (None, None, None)), ("DB", ("N", "KT", None)))]
+    path = P.write_report(spark.createDataFrame(rows, SCHEMA), scratch_path(spark, "blank-test"), "clinic")
+    nxt = spark.createDataFrame([r[:-3] + (None, None, None) for r in rows], SCHEMA)
+    got = carry_reviews(review_entries(P.read_report(spark, path)), nxt).collect()
+    assert {r["document"]: r["billed_10990"] for r in got} == {"DA": None, "DB": "N"}
+
+
 def test_confirmed_rows_become_one_line_each(spark):
     reviewed = spark.createDataFrame(
         [

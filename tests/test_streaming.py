@@ -13,6 +13,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from billwatch.jobs.records import registry_card_history as history_job
 from billwatch.jobs.records import registry_snapshot_merge as registry_job
 from billwatch.operators.typed import typed_billing_lines
 from billwatch.plans.cohort import registry_card_history, registry_snapshot_merge
@@ -224,3 +225,15 @@ def test_exports_merge_into_an_earlier_snapshot(spark):
     want = registry_snapshot_merge(spark.createDataFrame(newer + older, REGISTRY_SCHEMA))
     assert _multiset(got) == _multiset(want)
     assert [r["file_number"] for r in spark.read.parquet(f"{base}/run1/set_aside").collect()] == ["X"]
+
+
+def test_new_exports_extend_or_close_earlier_card_periods(spark):
+    base = scratch_path(spark, "periods-test")
+    first = _card_report(1, ("10", "555"), ("11", None)) + _card_report(3, ("10", "556"), ("12", "7"))
+    since = _card_report(5, ("10", "556"), ("11", "9")) + _card_report(7, ("10.0", None), ("12", "7"), ("13", "1"))
+    for name, rows in (("first", first), ("since", since)):
+        spark.createDataFrame(rows, REGISTRY_SCHEMA).write.parquet(f"{base}/{name}/registry.parquet")
+    history_job(spark, f"{base}/first", target=f"{base}/run1")
+    got = history_job(spark, f"{base}/since", target=f"{base}/run2", earlier=f"{base}/run1")
+    want = registry_card_history(spark.createDataFrame(first + since, REGISTRY_SCHEMA))
+    assert _multiset(got) == _multiset(want)
