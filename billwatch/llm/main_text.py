@@ -2,10 +2,13 @@
 
 Pages of one site share their furniture.  Pages are ordered by host and URL path,
 each is compared with the neighbour whose path is nearest and whose text is not a
-copy of its own, and their text lines are aligned by longest common subsequence:
-lines that both pages have are furniture.  What the markup itself says comes first: menus, forms, notices and the
-like go wherever they stand, and the text of a marked article stays even where a
-neighbour, perhaps a copy, repeats it.
+copy of its own, and their lines are aligned by longest common subsequence:
+lines that both pages have are furniture.  Only digests of lines are ordered and
+compared; the texts meet the outcome once, in a join.
+
+Markup is a further hint.  Menus, forms, notices and the like go wherever they stand.
+An article's text stays, even where a neighbour repeats it, if most of what is the page's own
+stands in it; else the article is a teaser, and all lines that are the page's own count.
 """
 
 from __future__ import annotations
@@ -21,16 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwatch.llm.common import stage
+from billwatch.llm.common import per_text, stage
 
 # Elements whose content is never text of the page.
 SILENT = set("script style noscript template title iframe svg select textarea object".split())
-# Elements and class or id words of page furniture.
-FURNITURE = set("nav header footer aside form button dialog menu".split())
-FURNITURE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav|navbar"
-    r"|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])"
+# Elements of page furniture, and words in class names or ids that tell it.
+FURNITURE = set("nav header footer aside button dialog menu".split())
+FURNITURE_WORDS = re.compile(
+    r"(?i)ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav|navbar|navigation|newsletter"
+    r"|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget"
 )
+# First words of names that describe a layout, or the head of the text itself.
+LAYOUT = set("with without no has is not hide show".split())
+TEXT_PARTS = set("article content entry post story".split())
 ARTICLE = {"article", "main"}
 # Share of its characters from which a page is a copy of another, such as a later
 # visit or a print version, and does not show what is furniture.
@@ -48,26 +54,39 @@ NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\
 
 
 class Line(NamedTuple):
-    """One line of text, and whether it is in an article or in furniture."""
+    """One line of text, whether it is in an article, and the element that makes it furniture."""
 
     text: str
     article: bool
-    furniture: bool
+    furniture: str
+
+
+def names_furniture(names: str, in_article: bool) -> bool:
+    """Whether one of the class names or ids, as a whole, names page furniture."""
+    for name in names.split():
+        parts = re.split(r"[-_]+", name.lower())
+        found = [p for p in parts if FURNITURE_WORDS.fullmatch(p)]
+        if found == ["header"] and (in_article or parts[0] in TEXT_PARTS):
+            continue
+        if found and parts[0] not in LAYOUT:
+            return True
+    return False
 
 
 def lines_of(html: str) -> list[Line]:
     """The page's lines in order, white space joined and references decoded."""
     lines: list[Line] = []
     parts: list[str] = []
-    articles = 0
-    # The element that makes furniture, and how many of its name are open.
-    within, depth = "", 0
+    # The element that makes furniture, how many of its name are open, and how many forms;
+    # and what these were when each open article began.  Some sites wrap all in a form.
+    within, depth, forms = "", 0, 0
+    articles: list[tuple[str, int, int]] = []
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append(Line(text, articles > 0, bool(within)))
+            lines.append(Line(text, bool(articles), within or ("form" if forms else "")))
 
     at = 0
     while tag := TAG.search(html, at):
@@ -83,20 +102,25 @@ def lines_of(html: str) -> list[Line]:
             at = stop.end() if stop else len(html)
         elif closing:
             if name in ARTICLE:
-                articles = max(0, articles - 1)
-                within = ""
+                if articles:
+                    within, depth, forms = articles.pop()
+            elif name == "form":
+                forms = max(0, forms - 1)
             elif name == within:
                 depth -= 1
                 within = within if depth else ""
         elif name in ARTICLE:
-            articles += 1
+            articles.append((within, depth, forms))
+            forms = 0
+        elif name == "form":
+            forms += 1
         elif name == within:
             depth += 1
         elif within == "p" and name not in INLINE:
             within = ""
-        if not closing and not within and name not in VOID | ARTICLE | {"html", "body"}:
+        if not closing and not within and name not in VOID | ARTICLE | {"html", "body", "form"}:
             names = " ".join(filter(None, (x for m in NAMES.findall(tag[3]) for x in m)))
-            if (name in FURNITURE and not (name == "header" and articles)) or (names and FURNITURE_NAMES.search(names)):
+            if (name in FURNITURE and not (name == "header" and articles)) or names_furniture(names, bool(articles)):
                 end_line()
                 within, depth = name, 1
     parts.append(html[at:])
@@ -104,12 +128,12 @@ def lines_of(html: str) -> list[Line]:
     return lines
 
 
-def shared(own: list[str], other: list[str]) -> set[int]:
+def shared(own: list, other: list) -> set[int]:
     """Places in ``own`` on a longest common subsequence with ``other``.
 
     Rows of the alignment table are the bits of one integer each.
     """
-    bits: dict[str, int] = {}
+    bits: dict = {}
     for i, line in enumerate(own):
         bits[line] = bits.get(line, 0) | 1 << i
     both = [line for line in other if line in bits]
@@ -131,54 +155,70 @@ def shared(own: list[str], other: list[str]) -> set[int]:
     return out
 
 
-def main_lines(page: list[Line], nearest: list[Line]) -> list[str]:
-    """The lines that stay: an article's own, or else those not shared."""
-    if is_marked(page):
-        return [x.text for x in page if x.article and not x.furniture]
-    common = shared([x.text for x in page], [x.text for x in nearest])
-    return [x.text for i, x in enumerate(page) if not x.furniture and i not in common]
+def main_lines(page: list[Line], common: set[int]) -> list[str]:
+    """The lines that are the page's main text, given the places of those it shares."""
+    own = [(i, x) for i, x in enumerate(page) if not x.furniture]
+    # A page that is all form is one that a form wraps.
+    own = own or [(i, x) for i, x in enumerate(page) if x.furniture == "form"]
+    inside, outside = (sum(len(x.text) for i, x in own if x.article == side and i not in common) for side in (True, False))
+    if inside >= outside and any(x.article for _, x in own):
+        return [x.text for _, x in own if x.article]
+    return [x.text for i, x in own if i not in common]
+
+
+class Mark(NamedTuple):
+    """What a line is compared by."""
+
+    digest: int
+    chars: int
+    furniture: bool
+
+
+class Page(NamedTuple):
+    row: dict
+    marks: list[Mark]
 
+    def shares(self, other: Page | None) -> list[int]:
+        return sorted(shared([m.digest for m in self.marks], [m.digest for m in other.marks])) if other else []
 
-def is_marked(page: list[Line]) -> bool:
-    return any(x.article for x in page)
+    def is_copy(self, other: Page) -> bool:
+        """Whether the pages share nearly all characters outside marked furniture."""
+        own, others = ([m for m in page.marks if not m.furniture] for page in (self, other))
+        digests = [m.digest for m in own], [m.digest for m in others]
+        if digests[0] == digests[1]:
+            return True
+        most = max(sum(m.chars for m in lines) for lines in (own, others))
+        return sum(own[i].chars for i in shared(*digests)) >= COPY * most
 
 
-def is_copy(page: list[Line], other: list[Line]) -> bool:
-    """Whether the pages share nearly all characters outside marked furniture."""
-    own, others = ([x.text for x in lines if not x.furniture] for lines in (page, other))
-    if own == others:
-        return True
-    most = max(sum(map(len, own)), sum(map(len, others)))
-    return sum(len(own[i]) for i in shared(own, others)) >= COPY * most
+def page_of(row: dict, marks: list[dict] | None) -> Page:
+    return Page(row, [Mark(**m) for m in marks or ()])
 
 
 def common_prefix(a: str, b: str) -> int:
     return len(os.path.commonprefix((a, b)))
 
 
-class Page(NamedTuple):
-    row: dict
-    lines: list[Line]
+MARKS = "array<struct<digest:bigint,chars:int,furniture:boolean>>"
+COMPARED = f"key binary, host string, shared array<int>, marks {MARKS}, edge boolean"
+MARKS_ARROW = pa.list_(pa.struct([("digest", pa.int64()), ("chars", pa.int32()), ("furniture", pa.bool_())]))
+COMPARED_ARROW = pa.schema(
+    [("key", pa.binary()), ("host", pa.string()), ("shared", pa.list_(pa.int32())), ("marks", MARKS_ARROW), ("edge", pa.bool_())]
+)
 
 
-def extract(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Main text of pages that arrive in order of host and path.
+def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of the lines that pages, arriving in order of host and path, share with others.
 
-    The first and the last host may have more pages in other ranges.  Of these
-    hosts, a page that only has copies here comes without text but with its
-    ``html``, and two further rows, ``edge``, hold pages for others to compare with.
+    The first and the last host may have more pages in other ranges.  Of these hosts, a page
+    that only has copies here comes with its marks instead, and two further rows,
+    ``edge``, hold pages for others to compare with.
     """
 
-    def pages() -> Iterator[Page]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {k: batch[k][i].as_py() for k in batch.schema.names}
-                yield Page(row, lines_of(row["html"]))
-
-    def text(page: Page, *others: Page | None) -> dict:
-        nearest = max(filter(None, others), key=lambda x: common_prefix(page.row["path"], x.row["path"]), default=None)
-        lines = main_lines(page.lines, nearest.lines if nearest else [])
-        return {"id": page.row["id"], "url": page.row["url"], "text": " ".join(lines), "edge": False}
+    def found(page: Page, *others: Page | None) -> dict:
+        path = page.row["path"]
+        nearest = max(filter(None, others), key=lambda x: common_prefix(path, x.row["path"]), default=None)
+        return {"key": page.row["key"], "shared": page.shares(nearest), "edge": False}
 
     def rows() -> Iterator[dict]:
         # Pages in a row that are copies of each other wait for the next that is not;
@@ -190,38 +230,51 @@ def extract(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         def end_host(last: bool) -> Iterator[dict]:
             partial = bool(first.row["host"]) and (hosts == 1 or last)
             for page in waiting:
-                if partial and not before and not is_marked(page.lines):
-                    yield {k: page.row[k] for k in ("id", "url", "host", "html")} | {"edge": False}
+                if partial and not before:
+                    yield {k: page.row[k] for k in ("key", "host", "marks")} | {"edge": False}
                 else:
-                    yield text(page, before)
+                    yield found(page, before)
             if partial:
                 for page in (first, waiting[-1]):
-                    yield {"host": page.row["host"], "html": page.row["html"], "edge": True}
-
-        for page in pages():
-            if not first or not page.row["host"] or page.row["host"] != first.row["host"]:
-                if first:
-                    yield from end_host(False)
-                first, before, waiting = page, None, []
-                hosts += 1
-            elif is_marked(waiting[-1].lines) or not is_copy(waiting[-1].lines, page.lines):
-                for x in waiting:
-                    yield text(x, before, page)
-                before, waiting = waiting[-1], []
-            waiting.append(page)
+                    yield {k: page.row[k] for k in ("host", "marks")} | {"edge": True}
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                page = page_of(row, row["marks"])
+                if not first or not row["host"] or row["host"] != first.row["host"]:
+                    if first:
+                        yield from end_host(False)
+                    first, before, waiting = page, None, []
+                    hosts += 1
+                elif not waiting[-1].is_copy(page):
+                    for x in waiting:
+                        yield found(x, before, page)
+                    before, waiting = waiting[-1], []
+                waiting.append(page)
         if first:
             yield from end_host(True)
 
-    found = rows()
-    while out := list(islice(found, 1000)):
-        yield pa.RecordBatch.from_pylist(out, schema)
+    out = rows()
+    while some := list(islice(out, 1000)):
+        yield pa.RecordBatch.from_pylist(some, COMPARED_ARROW)
+
+
+def compare_rest(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Shared places of pages with the first of two other pages that is not a copy."""
+    for columns in batches:
+        pages = ([page_of({}, marks) for marks in column.to_pylist()] for column in columns)
+        out = [own.shares(next((x for x in others if x.marks and not own.is_copy(x)), None)) for own, *others in zip(*pages)]
+        yield pa.array(out, type=pa.list_(pa.int32()))
 
 
-def compare_rest(html: str, *others: str | None) -> str:
-    """Text of a page by the first of the other pages that is not its copy."""
-    page = lines_of(html)
-    different = (x for x in map(lines_of, filter(None, others)) if not is_copy(page, x))
-    return " ".join(main_lines(page, next(different, [])))
+def join_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for pages, places in batches:
+        texts = (main_lines([Line(**x) for x in lines], set(common or ())) for lines, common in zip(pages.to_pylist(), places.to_pylist()))
+        yield pa.array([" ".join(lines) for lines in texts], type=pa.string())
+
+
+LINES = "array<struct<text:string,article:boolean,furniture:string>>"
+LINES_ARROW = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_()), ("furniture", pa.string())]))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -234,34 +287,37 @@ def main_text(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     rows stay, an empty table gives an empty result, and other columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
+    lines = per_text(lambda: lambda html: [x._asdict() for x in lines_of(html)], LINES, LINES_ARROW)
+    html = F.coalesce("html", F.lit(""))
+    # Equal rows have one key, and any of their outcomes will do.
+    key = F.unhex(F.sha2(F.to_json(F.struct(F.col(id_col), "url", F.sha2(html, 256))), 256))
+    parsed = pages.select(F.col(id_col), "url", key.alias("key"), lines(html).alias("lines"))
+    mark = F.transform(
+        "lines",
+        lambda x: F.struct(
+            F.xxhash64(x["text"]).alias("digest"), F.length(x["text"]).alias("chars"), (x["furniture"] != "").alias("furniture")
+        ),
+    )
     ordered = (
-        pages.select(
-            F.col(id_col).alias("id"),
-            "url",
+        parsed.select(
             F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)).alias("host"),
             F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://[^/?#]*([^?#]*)", 1).alias("path"),
-            F.coalesce("html", F.lit("")).alias("html"),
+            "key",
+            mark.alias("marks"),
         )
-        .repartitionByRange("host", "path", "id")
-        .sortWithinPartitions("host", "path", "id")
+        .repartitionByRange("host", "path", "key")
+        .sortWithinPartitions("host", "path", "key")
     )
-    id_type = pages.schema[id_col].dataType
-    arrow_id = pa.string() if id_type.typeName() == "string" else pa.int64()
-    strings = ("url", "text", "host", "html")
-    schema = pa.schema([("id", arrow_id), *((k, pa.string()) for k in strings), ("edge", pa.bool_())])
-    returns = f"id {id_type.simpleString()}, " + ", ".join(f"{k} string" for k in strings) + ", edge boolean"
-    found = stage(ordered.mapInArrow(lambda batches: extract(batches, schema), returns), "page-texts")
+    compared = stage(ordered.mapInArrow(compare, COMPARED), "compared-pages")
     # Two pages of each host that differ if any do.
-    digest = F.struct(F.xxhash64("html"), "html")
-    edges = found.filter("edge").groupBy("host").agg(F.min(digest)["html"].alias("one"), F.max(digest)["html"].alias("two"))
-    rest = found.filter("NOT edge AND text IS NULL").join(edges, "host", "left")
-    compare = F.udf(compare_rest, "string")
-    return (
-        found.filter("text IS NOT NULL")
-        .select("id", "url", "text")
-        .unionAll(rest.select("id", "url", compare("html", "one", "two").alias("text")))
-        .withColumnRenamed("id", id_col)
+    edges = compared.filter("edge").groupBy("host").agg(F.min("marks").alias("one"), F.max("marks").alias("two"))
+    rest = compared.filter("NOT edge AND shared IS NULL").join(edges, "host", "left")
+    found = compared.filter("shared IS NOT NULL").select("key", "shared").unionAll(
+        rest.select("key", F.arrow_udf(compare_rest, returnType="array<int>")("marks", "one", "two").alias("shared"))
     )
+    found = found.groupBy("key").agg(F.max("shared").alias("shared"))
+    text = F.arrow_udf(join_lines, returnType="string")("lines", "shared")
+    return parsed.join(found, "key", "left").select(id_col, "url", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,9 +109,29 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(places) == best[-1][-1] and all(a[i] in rest for i in places)
 
 
+def page_text(html: str, common: tuple = ()) -> list[str]:
+    return main_text.main_lines(main_text.lines_of(html), set(common))
+
+
 def test_page_text():
     page = """<title>No</title><nav><a href="/">Menu</a></nav><div class="ad box">Buy</div><article><h1>Fish &amp;
       chips</h1><p>Fresh <b>to</b>day.<br>Hot.<form>Name</form><div id="comments"><div>First!</div></div></article><footer>End"""
-    assert main_text.main_lines(main_text.lines_of(page), []) == ["Fish & chips", "Fresh today.", "Hot."]
-    unmarked = [main_text.lines_of(f"<div>Our site</div><p>{x}</p><div>Call us</div>") for x in ("One", "Two")]
-    assert main_text.main_lines(*unmarked) == ["One"]
+    assert page_text(page) == ["Fish & chips", "Fresh today.", "Hot."]
+    # Lines that a neighbour has too are furniture, but not inside the article.
+    assert page_text("<div>Our site</div><p>One</p><div>Call us</div>", (0, 2)) == ["One"]
+    assert page_text("<div>Our site</div><article><p>One</p><p>All rights</p></article>", (0, 2)) == ["One", "All rights"]
+
+
+def test_articles_survive_their_surroundings():
+    story = "<h1>Fish</h1><p>Fresh today.</p>"
+    for page in (
+        f'<div class="layout with-sidebar"><article>{story}</article><div class="sidebar">Ads</div></div>',
+        f"<form><nav>Menu</nav><article>{story}</article><footer>End</footer></form>",
+        f'<form action="/"><div class="menu">Menu</div>{story}</form>',
+        f'<div class="no-sidebar">{story}</div>',
+        f'<article><div class="entry-header"><h1>Fish</h1></div><p>Fresh today.</p></article>',
+        f'<article>{story}</article><div class="comments"><article>First!</article><article>Second!</article></div>',
+    ):
+        assert page_text(page) == ["Fish", "Fresh today."], page
+    teaser = f'<div class="story">{story}</div><article>More</article><p>Call us</p>'
+    assert page_text(teaser, (3,)) == ["Fish", "Fresh today.", "More"]
