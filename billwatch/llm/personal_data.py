@@ -33,10 +33,12 @@ DIGIT_WORDS = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 DIGITS = {word: str(i) for line in DIGIT_WORDS for i, word in enumerate(line.split())} | {"oh": "0"}
-AT_WORDS = ("at", "arobase", "arroba")
-DOT_WORDS = ("dot", "punkt", "point", "punto")
-# How an address in plain words must end, so that ordinary prose is not one.
-ENDINGS = ("com", "org", "net", "edu", "gov", "info", "io", "eu", "uk", "us", "de", "fr", "es")
+# Words for the @ of an address, each with those for its dots.
+SIGN_WORDS = {"at": "dot|punkt", "arobase": "point", "arroba": "punto"}
+# How an address in words must end, so that ordinary prose is not one.  Countries have two
+# letters; after a plain dot those that are words may just begin the next sentence.
+ENDINGS = "com|org|net|edu|gov|info"
+SHORT_WORDS = "am an as at be by do go he if in is it me my no of on or so to up we"
 
 # Letters and signs of other scripts that look like ASCII ones, and those.
 LOOK_ALIKES = ("АВЕЅІЈКМНОРСТХУаеѕіјорсхуԁһΑΒΕΖΗΙΚΜΝΟΡΤΥΧοѵ‐‑‒–—−․﹒﹫＠\xa0  ",
@@ -102,11 +104,30 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+WORD_END = re.compile(r"\w")
+
+
 class Transducer:
-    """Rewrites parts of a text and maps spans of the result back."""
+    """Rewrites parts of a text and maps spans of the result back.
 
-    def __init__(self, pattern: str, output: Callable[[re.Match], str]):
-        self.sites, self.output = re.compile(pattern).finditer, output
+    With ``lead`` the white space before a part goes with it, and a part that the pattern
+    names ``spoken`` must stand apart from a word before it.
+    """
+
+    def __init__(self, pattern: str, output: Callable[[re.Match], str], lead: bool = False):
+        self.pattern, self.output, self.lead = re.compile(pattern), output, lead
+
+    def sites(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """(start, end, output) of each part, found in time linear in the text."""
+        before = 0
+        for site in self.pattern.finditer(text):
+            start = site.start()
+            while self.lead and start > before and text[start - 1].isspace():
+                start -= 1
+            if self.lead and site["spoken"] and (start == site.start() or not WORD_END.match(text, max(0, start - 1))):
+                continue
+            yield start, site.end(), self.output(site)
+            before = site.end()
 
     def __call__(self, text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
         parts, at, length = [], 0, 0
@@ -123,10 +144,10 @@ class Transducer:
                 copied.append(copy)
                 length += len(piece)
 
-        for site in self.sites(text):
-            put(text[at : site.start()], at, site.start(), True)
-            put(self.output(site), *site.span(), False)
-            at = site.end()
+        for start, end, output in self.sites(text):
+            put(text[at:start], at, start, True)
+            put(output, start, end, False)
+            at = end
         put(text[at:], at, len(text), True)
 
         def back(start: int, end: int) -> tuple[int, int]:
@@ -141,19 +162,27 @@ class Transducer:
 
 def transducers() -> list[Transducer]:
     """Invisible characters, signs written as words, then digits written as words."""
-    at, dot = "|".join(AT_WORDS), "|".join(DOT_WORDS)
+    dots = "|".join(SIGN_WORDS.values())
     digit = "|".join(sorted(DIGITS, key=len, reverse=True))
-    name, ending = r"[\w-]+", "|".join(ENDINGS)
-    between = rf"(?:\s+(?:{dot})\s+|\s*[\[({{<]\s*(?:{dot}|\.)\s*[\])}}>]\s*|\.)"
+    name, country = r"[\w-]++", rf"(?!(?:{SHORT_WORDS.replace(' ', '|')})\b)[a-z]{{2}}"
+
+    def bracketed(sign: str) -> str:
+        return rf"[\[({{<]\s*+(?:{sign})\s*+[\])}}>]\s*+"
+
+    def spoken_at(word: str) -> str:
+        """The word before a host name, whose dots may be signs or words."""
+        dot = rf"(?:\s++(?:{SIGN_WORDS[word]})\s++|\s*+{bracketed(rf'{dots}|[.]')})"
+        return rf"{word}\s++(?={name}(?:(?:{dot}|\.){name})*?(?:{dot}(?:{ENDINGS}|[a-z]{{2}})|\.(?:{ENDINGS}|{country}))\b)"
+
+    at = "|".join(map(spoken_at, SIGN_WORDS))
     signs = (
-        rf"(?i)(?P<at>\s*[\[({{<]\s*(?:{at}|@)\s*[\])}}>]\s*"
-        rf"|(?<=\w)\s+(?:{at})\s+(?=(?:{name}{between})+(?:{ending})\b))"
-        rf"|\s*[\[({{<]\s*(?:{dot}|\.)\s*[\])}}>]\s*|(?<=\w)\s+(?:{dot})\s+(?=\w)"
+        rf"(?i)(?P<at>{bracketed('|'.join(SIGN_WORDS) + '|@')})|{bracketed(rf'{dots}|[.]')}"
+        rf"|(?P<spoken>\b(?:(?P<spoken_at>{at})|(?:{dots})\s++(?=\w)))"
     )
-    digits = rf"(?i)\b(?P<word>{digit})\b(?:[\s-]+(?=(?:{digit}|[0-9])\b))?|\bplus\s+(?=(?:{digit}|[0-9])\b)"
+    digits = rf"(?i)\b(?:(?P<word>{digit})\b(?:[\s-]++(?=(?:{digit}|[0-9])\b))?|plus\s++(?=(?:{digit}|[0-9])\b))"
     return [
         Transducer(f"[{INVISIBLE}]+", lambda m: ""),
-        Transducer(signs, lambda m: "@" if m["at"] else "."),
+        Transducer(signs, lambda m: "@" if m["at"] or m["spoken_at"] else ".", lead=True),
         Transducer(digits, lambda m: DIGITS[m["word"].lower()] if m["word"] else "+"),
     ]
 
@@ -161,28 +190,17 @@ def transducers() -> list[Transducer]:
 def finder() -> Callable[[str], list[dict]]:
     """A function from a text to its personal data, disguised or plain."""
     table, steps = homoglyphs(), transducers()
-    foreign = {*INVISIBLE, *map(chr, table)}
-    bracketed = re.compile(r"(?i)[\[({<]\s*(?:" + "|".join((*AT_WORDS, *DOT_WORDS, "@", r"\.")) + r")\s*[\])}>]").search
-    # Words without which neither a number nor a whole address is spelled out, and
-    # an address of which only the @ is a word.
-    words, signs = {*DIGITS, *DOT_WORDS}, {*AT_WORDS}
-    at_host = re.compile(rf"(?i)\b(?:{'|'.join(AT_WORDS)})\s+(?:[\w-]+\.)+(?:{'|'.join(ENDINGS)})\b").search
-
-    def disguised(text: str) -> bool:
-        if bracketed(text):
-            return True
-        found = text.lower().replace("-", " ").split()
-        return not words.isdisjoint(found) or (not signs.isdisjoint(found) and bool(at_host(text)))
+    foreign = frozenset(map(chr, table))
 
     def find(text: str) -> list[dict]:
         plain = identifiers(text)
         found = [(*span, True) for span in plain]
         imitated = not text.isascii() and not foreign.isdisjoint(text)
-        if imitated or disguised(text):
-            rewritten, maps = text.translate(table) if imitated else text, []
-            for step in steps:
-                rewritten, back = step(rewritten)
-                maps.append(back)
+        rewritten, maps = text.translate(table) if imitated else text, []
+        for step in steps:
+            rewritten, back = step(rewritten)
+            maps.append(back)
+        if rewritten != text:
             taken = sorted((start, end) for _, start, end in plain)
             for kind, start, end in identifiers(rewritten):
                 for back in reversed(maps):

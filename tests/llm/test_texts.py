@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 from billwatch.llm import byte_pairs, main_text, outliers, personal_data, secret_scan
@@ -53,12 +55,34 @@ def test_disguised_personal_data():
         "call plus one five five five one two three four five six seven": [("phone", "plus one five five five one two three four five six seven")],
         "jо@exаm​ple.com": [("email", "jо@exаm​ple.com")],
         "meet at noon dot matrix, one of two": [],
+        "jo at example dot nl": [("email", "jo at example dot nl")],
+        "look at the point of it, at noon.he left": [],
+        "card 4111 1111 1111 111-one.": [("card", "4111 1111 1111 111-one")],
     }
     find = personal_data.finder()
     for text, expected in cases.items():
         assert [(s["kind"], text[s["start"] : s["end"]]) for s in find(text)] == expected
 
 
+def test_other_words_change_nothing():
+    # Disguised identifiers made up for the test.
+    parts = ["jo at example dot com", "4111 1111 1111 111-one", "1 (dot) 2.3.4", "plus 31 two 34 56 78 90", "jo [at] a.b", "noon", "(", "at ", "dot "]
+    find = personal_data.finder()
+    for text in made_up([p + " " for p in parts], 6, 2000):
+        own = [(x["kind"], x["start"], x["end"]) for x in find(text + "; ")]
+        for other in ("one", "me (at) x.com", "dot"):
+            assert [(x["kind"], x["start"], x["end"]) for x in find(f"{text}; ; {other}") if x["end"] <= len(text)] == own, text
+
+
+@pytest.mark.parametrize("piece", [" ", "at ", "( ", "one ", "a dot ", "at a.", "-", "1 ", "(at", "\u00a0"])
+def test_long_texts_take_linear_time(piece):
+    find = personal_data.finder()
+    text = piece * 200_000 + " " * 1_000_000 + "one"
+    start = time.process_time()
+    find(text)
+    assert time.process_time() - start < 5
+
+
 def test_secrets():
     # Credentials made up for the test.
     assign = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
