@@ -138,17 +138,16 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn from ``docs``; returns a function that adds ``perplexity``, ``limit``
-    and ``kept``, packed as the column ``fluency``, to the rows it is given."""
+    """Learn from ``docs``; returns a function that gives each row as ``row``, with
+    ``perplexity``, ``limit`` and ``kept`` as ``fluency``."""
     texts = docs.select("doc_id", "lang", text_or_empty("text").alias("text"))
     ids = trusted.select("doc_id").distinct()
     # The list of ids grows with the documents, so texts meet it by exchange.
     model = train(texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text"))
     packed = "struct<perplexity:double,limit:double,kept:boolean>"
     if model is None:
-        return lambda rows: rows.withColumn(
-            "fluency", F.struct(F.lit(None), F.lit(None), F.length(text_or_empty("text")) > 0).cast(packed)
-        )
+        verdict = F.struct(F.lit(None), F.lit(None), F.length(text_or_empty("text")) > 0).cast(packed)
+        return lambda rows: rows.select(F.struct("*").alias("row"), verdict.alias("fluency"))
     score = scorer(docs.sparkSession, model)
     scored = stage(texts.select("doc_id", "lang", score("text").alias("perplexity")), "perplexities")
     known = scored.join(ids, "doc_id", "left_semi")
@@ -157,14 +156,12 @@ def judge(docs: DataFrame, trusted: DataFrame) -> Callable[[DataFrame], DataFram
     overall = known.agg(limit.alias("limit")).first()["limit"]
 
     def add(rows: DataFrame) -> DataFrame:
-        found = rows.withColumn("fluency", score(text_or_empty("text"))).alias("rows")
-        own = F.col("rows.lang").eqNullSafe(F.col("limits.lang"))
+        found = rows.select(F.struct("*").alias("row"), score(text_or_empty("text")).alias("value"))
+        own = F.col("row.lang").eqNullSafe(F.col("limits.lang"))
         most = F.coalesce("limits.limit", F.lit(overall))
-        value = F.col("rows.fluency")
+        value = F.col("value")
         verdict = F.struct(value, most, F.coalesce(value <= most, F.lit(False))).cast(packed)
-        return found.join(limits.alias("limits"), own, "left").select(
-            *(F.col(f"rows.`{c}`") for c in rows.columns), verdict.alias("fluency")
-        )
+        return found.join(limits.alias("limits"), own, "left").select("row", verdict.alias("fluency"))
 
     return add
 
@@ -180,7 +177,7 @@ def fluency(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     character stays.  Repeated rows stay, an empty table gives an empty result,
     and other columns are ignored.
     """
-    return judge(docs, trusted)(docs.select("doc_id", "lang", "text")).select("doc_id", "fluency.*")
+    return judge(docs, trusted)(docs.select("doc_id", "lang", "text")).select("row.doc_id", "fluency.*")
 
 
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,8 +187,8 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fluent_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps."""
-    return judge(docs, trusted)(docs).filter("fluency.kept").drop("fluency")
+    """The rows of ``docs`` that the classifier keeps; null and empty texts go."""
+    return judge(docs, trusted)(docs).filter("fluency.kept").select("row.*")
 
 
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:

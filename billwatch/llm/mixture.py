@@ -136,10 +136,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     joined = docs.alias("docs").join(
         copies.alias("copies").hint("shuffle_hash"), F.col("docs.doc_id").eqNullSafe(F.col("copies.doc_id"))
     )
-    repeated = joined.withColumn(
-        "pass", F.explode(F.sequence(F.lit(1), F.col("copies.copies")))
-    )
-    return repeated.select("docs.*")
+    # A row is taken three times at most, since targets stop at twice a source's size.
+    return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("copies.copies"))))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

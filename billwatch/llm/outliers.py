@@ -29,15 +29,18 @@ from billwatch.llm.common import WORD, per_text, stage, text_or_empty
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 FEATURES = ("length", "word_length", "symbols", "dup_lines", "repeats")
 # Spread below which a difference in a feature means nothing; keeps the matrix
-# regular where most documents share one value.
-FLOORS = (0.5, 0.35, 0.03, 0.1, 0.1)
+# regular where most documents share one value.  Each lets its statistic alone reach
+# the limit below: words of 35 characters on average do, or two fifths repeated.
+FLOORS = (0.5, 0.2, 0.03, 0.1, 0.07)
 # Share of documents that shape the estimate, concentration steps, and the
-# documents a group needs; smaller groups are judged with the others of their
-# language, and not at all if those are too few as well.
+# documents a group needs; smaller groups are judged by all of their language, and
+# by all documents if those are too few as well.
 CORE, STEPS, LEAST = 0.75, 5, 100
 # Squared distance beyond which a document goes.  It lies far above the values
 # that normally distributed statistics reach, since ordinary texts have long tails.
 FARTHEST = 80.0
+# The cohort of all documents.
+EVERYONE = ""
 
 
 def counter() -> Callable[[str], dict]:
@@ -145,14 +148,14 @@ def outliers(
     text_col: str = "text",
     group_cols: tuple[str, str] = ("lang", "source"),
 ) -> DataFrame:
-    """One row per row of ``docs``: its id, the counts, ``base_failed``,
-    ``distance`` and ``kept``.
+    """One row per row of ``docs``: its id, the counts, ``base_failed``, ``kept``
+    and ``distance``.
 
     ``base_failed`` marks texts under 50 words or with more than half of their
     words in repeated three-word windows; these do not shape the estimates and
     are not kept.  Null texts count as empty, null languages and sources as
-    values of their own.  Where too few documents share a language, the distance
-    is null and the document stays.  Repeated rows stay, an empty table gives an
+    values of their own.  Where there are too few documents in all, the distance
+    is null and the documents stay.  Repeated rows stay, an empty table gives an
     empty result, and other columns are ignored.
     """
     of_text = per_text(
@@ -171,22 +174,22 @@ def outliers(
     rows = stage(
         counted.withColumn("base_failed", failed).withColumn("x", F.array(*features())), "text-statistics"
     )
-    good = rows.filter("NOT base_failed")
-    # Groups with too few documents share the cohort of their language.
-    large = stage(good.groupBy("both").count().filter(F.col("count") >= LEAST).select("both"), "large-groups")
-    placed = rows.join(large.withColumn("own", F.lit(True)), "both", "left").withColumn(
-        "cohort", F.when(F.col("own"), F.col("both")).otherwise(F.col("first"))
-    )
-    model = fit(placed.filter("NOT base_failed").select("cohort", "x"))
+    cohorts = F.explode(F.array("both", "first", F.lit(EVERYONE))).alias("cohort")
+    model = fit(rows.filter("NOT base_failed").select(cohorts, "x")).select("cohort", F.struct("centre", "inverse").alias("model"))
+    everyone = model.filter(F.col("cohort") == EVERYONE).select("model.*").first()
+    last = F.struct(*(F.array(*map(F.lit, v)).alias(c) for c, v in everyone.asDict().items())) if everyone else F.lit(None)
+    own, wider = (model.select(F.col("cohort").alias(c), F.col("model").alias(f"{c}_model")) for c in ("both", "first"))
     return (
-        placed.join(model.alias("model"), "cohort", "left")
+        rows.join(own, "both", "left")
+        .join(wider, "first", "left")
+        .withColumn("model", F.coalesce("both_model", "first_model", last))
         .withColumn("distance", distance())
         .select(
             F.col("id").alias(id_col),
             *COUNTS,
             "base_failed",
-            "distance",
             (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST)).alias("kept"),
+            "distance",
         )
     )
 

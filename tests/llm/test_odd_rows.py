@@ -56,7 +56,8 @@ def test_pipeline_stages(spark, odd_docs, no_docs, tmp_path):
     spark.createDataFrame([(6, 1, 0), (8, 1, None)], "doc_id bigint, quality int, toxic int").write.parquet(
         str(tmp_path / "labels.parquet")
     )
-    for docs in (odd_docs, no_docs):
+    clashing = odd_docs.withColumnsRenamed({"kept": "fluency", "id": "pass", "size": "copies"})
+    for docs in (odd_docs, no_docs, clashing):
         for name, apply in corpus_pipeline.STAGES[:-1]:
             assert apply(spark, docs, str(tmp_path)).columns == docs.columns, name
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from made_up import frame, prose
 
@@ -105,6 +106,28 @@ def test_outliers(spark):
     assert all(r["kept"] == (r["doc_id"] < 400) for r in rows)
 
 
+def test_small_sources_are_judged_too(spark):
+    # Of 30 sources with 9 documents each, 10 share a language of their own.
+    good = [prose(i, 60 + i % 200) for i in range(270)]
+    junk = [" ".join(w * 8 for w in prose(i, 100).split()) for i in range(6)]
+    rows = [(i, t, f"l{i % 3}" if i < 200 else "rare", f"s{i % 30}") for i, t in enumerate(good + junk)]
+    found = outliers.outliers(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert all(r["kept"] == (r["doc_id"] < 270) and r["distance"] is not None for r in found)
+
+
+def test_estimate_is_that_of_the_closest_core(spark):
+    """One more concentration step, done directly, leaves the estimate as it is."""
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(size=(900, 5)) * [1, 0.8, 0.5, 0.6, 0.4] + 2, rng.normal(size=(100, 5)) * 0.2 + 9])
+    (model,) = outliers.fit(spark.createDataFrame([("a", v.tolist()) for v in x], "cohort string, x array<double>")).collect()
+    inverse = np.array(model["inverse"]).reshape(5, 5)
+    away = x - np.array(model["centre"])
+    core = x[np.argsort(np.einsum("ni,ij,nj->n", away, inverse, away))[:750]]
+    spread = np.cov(core.T, bias=True) * 1.6 + np.diag(np.square(outliers.FLOORS))
+    assert np.abs(core.mean(axis=0) - model["centre"]).max() < 0.05
+    assert np.abs(np.linalg.inv(inverse) / np.sqrt(np.outer(np.diag(spread), np.diag(spread))) - spread / np.sqrt(np.outer(np.diag(spread), np.diag(spread)))).max() < 0.1
+
+
 def test_fluency_on_held_out_texts(spark):
     good = [prose(i, 60) for i in range(400)]
     junk = ["".join(random.Random(i).choices("qxzj#|%7 ", k=300)) for i in range(50)]
