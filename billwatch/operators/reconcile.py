@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billwatch import rules
-from billwatch.functions import age_at_least_or_below, age_between, age_outside
+from billwatch.functions import age_at_least_or_below, age_outside
 from billwatch.operators.birthdates import with_age, with_birth_dates
 from billwatch.operators.lines import (
     incentive_lines,

@@ -9,7 +9,7 @@ from billwatch import rules
 from billwatch.functions import age_between, age_outside, age_years, is_incentive, is_service
 from billwatch.functions import parse_date_lenient
 from billwatch.operators.birthdates import month_of, parsed_birth_dates, with_age, with_birth_dates
-from billwatch.operators.lines import incentive_lines, service_lines, services_without_incentive
+from billwatch.operators.lines import service_lines, services_without_incentive
 from billwatch.operators.typed import LINE_COLUMNS
 
 DAY = ("file_no", "txn_date")
