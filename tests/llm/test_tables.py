@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +150,57 @@ def test_fluency_on_held_out_labels(spark, data_dir):
     assert sum(junk) <= 0.1 * len(junk)
 
 
+def plain_probabilities(texts: list[str], wanted: list[str]) -> dict[str, float]:
+    """Interpolated modified Kneser-Ney probabilities, worked out directly."""
+    counts = [Counter(("\n\n\n" + t)[i : i + 4] for t in texts for i in range(len(t)))]
+    for _ in range(3):
+        counts.append(Counter(s[1:] for s in counts[-1]))
+    counts = dict(zip((4, 3, 2, 1), counts))
+
+    def discount(length: int, n: int) -> float:
+        n1, n2, n3, n4 = (sum(c == i for c in counts[length].values()) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 else 0.5
+        i, some, more = ((1, n1, n2), (2, n2, n3), (3, n3, n4))[min(n, 3) - 1]
+        return min(max(i - (i + 1) * y * more / some, 0.1), i - 0.1) if some and more else 0.5
+
+    def probability(s: str) -> float:
+        if not s:
+            return 1 / (len(counts[1]) + 1)
+        inside = [n for other, n in counts[len(s)].items() if other[:-1] == s[:-1]]
+        lower = probability(s[1:])
+        if not inside:
+            return lower
+        own = counts[len(s)][s]
+        held = sum(discount(len(s), n) for n in inside)
+        return ((own - discount(len(s), own) if own else 0) + held * lower) / sum(inside)
+
+    return {s: probability(s) for s in wanted}
+
+
+@pytest.mark.parametrize("common", [0, 300, 1 << 20])
+def test_perplexity_is_that_of_the_direct_model(spark, monkeypatch, common):
+    monkeypatch.setattr(fluency, "COMMON", common)
+    monkeypatch.setattr(fluency, "PIECE", 100)
+    learnt = [prose(i, 12) for i in range(8)] + ["漢字かな", "a\0b"]
+    texts = [*learnt, prose(50, 40), "unmet 字漢 \U0001f600!", "x", "river river", "river river", "", None]
+    model = fluency.Model(frame(spark, learnt).select("text"))
+    found = {r["doc_id"]: r["perplexity"] for r in fluency.perplexities(frame(spark, texts), model).collect()}
+    texts = [(t or "").replace("\0", "\1") for t in texts]
+    sequences = [[("\n\n\n" + t)[i : i + 4] for i in range(len(t))] for t in texts]
+    p = plain_probabilities([t.replace("\0", "\1") for t in learnt], list({s for own in sequences for s in own}))
+    expected = {i: np.exp(-np.mean([np.log(p[s]) for s in own])) if own else None for i, own in enumerate(sequences)}
+    assert found == {i: e if e is None else pytest.approx(e, rel=1e-9) for i, e in expected.items()}
+
+
+def test_senseless_order_is_rejected(spark):
+    good = ["".join(f"The {w} is here, and it stays. " for w in prose(i, 30)[:-1].split()) for i in range(300)]
+    mixed = [" ".join(random.Random(i).sample(t.split(), len(t.split()))) for i, t in enumerate(good[:100])]
+    docs = frame(spark, good + mixed)
+    rows = fluency.fluency(docs, docs.filter("doc_id < 200").select("doc_id")).collect()
+    assert sum(r["kept"] for r in rows if 200 <= r["doc_id"] < 300) >= 95
+    assert not any(r["kept"] for r in rows if r["doc_id"] >= 300)
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_pages_are_compared_with_other_texts(spark, monkeypatch, ranges):
     # Every page of the first host comes three times; the second has one page only.
