@@ -48,8 +48,11 @@ def pieces(text: str) -> Iterator[np.ndarray]:
 
 def hashes(codes: np.ndarray) -> np.ndarray:
     """One number for each sequence of the piece."""
-    n = len(codes) - LENGTH + 1
-    return sum(codes[i : i + n] * FACTORS[i] for i in range(LENGTH))
+    codes, n = codes.astype(np.uint64), len(codes) - LENGTH + 1
+    out = codes[:n] * FACTORS[0]
+    for i in range(1, LENGTH):
+        out += codes[i : i + n] * FACTORS[i]
+    return out
 
 
 def distinct(codes: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +109,31 @@ def shorter(length: int) -> Column:
     return F.substring("sequence", 2, length - 1)
 
 
+class Common:
+    """Log probabilities by a sequence's hash."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.logs = keys[order], logs[order]
+        # The highest bits of a hash lead to one sequence that has them, mostly the right one.
+        bits = max(len(keys), 1).bit_length() + 3
+        self.shift = np.uint64(64 - bits)
+        self.places = np.zeros(1 << bits, np.int32)
+        self.places[self.keys >> self.shift] = np.arange(len(keys))
+
+    def look_up(self, wanted: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum over those of ``wanted`` that are here, and the places of the others."""
+        if not len(self.keys):
+            return 0.0, np.arange(len(wanted))
+        at = self.places[wanted >> self.shift]
+        missed = np.flatnonzero(self.keys[at] != wanted)
+        at[missed] = again = np.minimum(np.searchsorted(self.keys, wanted[missed]), len(self.keys) - 1)
+        absent = missed[self.keys[again] != wanted[missed]]
+        logs = self.logs[at]
+        logs[absent] = 0
+        return float(logs.sum()), absent
+
+
 class Model:
     """Tables by length of sequence: ``shares`` with the discounted share of a
     sequence in its context, ``rests`` with what a context leaves to shorter forms."""
@@ -143,8 +171,8 @@ class Model:
             .select("sequence", (F.coalesce("share", F.lit(0)) + F.coalesce("rest", F.lit(1)) * F.col("lower")).alias("p"))
         )
 
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted hashes and log probabilities of at most ``COMMON`` sequences, the most frequent."""
+    def common(self) -> Common:
+        """At most ``COMMON`` sequences, the most frequent, with their log probabilities."""
         step = F.floor(F.log2("n") * 4)
         least, total = None, 0
         for row in self.counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 256 rows
@@ -155,8 +183,7 @@ class Model:
         found = self.probabilities(self.counts.filter(step >= F.lit(least)).select("sequence")).toArrow()
         codes = np.array(found["sequence"].to_pylist(), f"<U{LENGTH}").view(np.uint32)
         keys = hashes(codes)[::LENGTH] if len(codes) else np.zeros(0, np.uint64)
-        order = np.argsort(keys)
-        return keys[order], np.log(found["p"].to_numpy())[order]
+        return Common(keys, np.log(found["p"].to_numpy()))
 
 
 SCORE = "struct<known:double,length:bigint,others:array<struct<sequence:string,n:bigint>>>"
@@ -168,14 +195,11 @@ def scorer(spark: SparkSession, model: Model) -> Column:
     shared = spark.sparkContext.broadcast(model.common())  # at most COMMON rows
 
     def score(text: str) -> dict:
-        keys, logs = shared.value
         known, others = 0.0, {}
         for codes in pieces(text) if text else ():
             own = hashes(codes)
-            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            common = keys[at] == own if len(keys) else np.zeros(len(own), bool)
-            known += float(logs[at[common]].sum())
-            rare = np.flatnonzero(~common)
+            total, rare = shared.value.look_up(own)
+            known += total
             if len(rare):
                 for sequence, n in zip(*(x.tolist() for x in distinct(codes, rare, own[rare]))):
                     others[sequence] = others.get(sequence, 0) + n
@@ -193,7 +217,7 @@ def scorer(spark: SparkSession, model: Model) -> Column:
 
 
 def text_key() -> Column:
-    """Names a text; equal texts have one perplexity."""
+    """Names a text."""
     return F.md5(text_or_empty("text"))
 
 
@@ -201,17 +225,15 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang, key, perplexity) for every row of ``docs``."""
     scored = stage(
         docs.select("doc_id", "lang", text_key().alias("key"), scorer(docs.sparkSession, model).alias("score")).select(
-            "doc_id", "lang", "key", "score.*"
+            F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "key", "score.*"
         ),
         "scores",
     )
-    # Copies of a text need their rare sequences looked up once.
-    once = scored.filter(F.size("others") > 0).groupBy("key").agg(F.first("others").alias("others"))
-    rare = once.select("key", F.inline("others"))
-    values = model.probabilities(rare.select("sequence").distinct())
-    sums = rare.join(values, "sequence").groupBy("key").agg(F.sum(F.col("n") * F.log("p")).alias("rare"))
+    rare = scored.select("row", F.inline("others"))
+    values = model.probabilities(stage(rare.select("sequence").distinct(), "rare-sequences"))
+    sums = rare.join(values, "sequence").groupBy("row").agg(F.sum(F.col("n") * F.log("p")).alias("rare"))
     total = F.col("known") + F.coalesce("rare", F.lit(0))
-    return scored.join(sums, "key", "left").select(
+    return scored.drop("others").join(sums, "row", "left").select(
         "doc_id", "lang", "key", F.when(F.col("length") > 0, F.exp(-total / F.col("length"))).alias("perplexity")
     )
 
