@@ -8,16 +8,32 @@ earliest of each sign first, so a genuine repeat billing survives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch.operators.typed import LINE_COLUMNS
+from billwatch.session import stored
 
 GROUP = ("file_no", "invoice_no", "item")
+SIZED = (*GROUP, "_size")
+SIGN_DAY = (*SIZED, "_sign", "txn_date")
 
 
-def _sign() -> F.Column:
-    return F.when(F.col("amount") > 0, F.lit(1)).when(F.col("amount") < 0, F.lit(-1))
+def _keyed(counted: DataFrame) -> DataFrame:
+    sign = F.when(F.col("amount") > 0, F.lit(1)).when(F.col("amount") < 0, F.lit(-1))
+    return counted.withColumns({"_sign": sign, "_size": F.abs("amount"), "_copies": F.col("copies")}).drop("copies")
+
+
+def _place() -> Column:
+    """How many copies of a line's day and sign stand up to it, itself included."""
+    # The other columns are the same all over a day's lines of one sign.
+    order = ["service_date", *(c for c in LINE_COLUMNS if c not in (*GROUP, "txn_date", "service_date", "amount"))]
+    day = Window.partitionBy(*SIGN_DAY).orderBy(*(F.col(c).asc_nulls_last() for c in order))
+    return F.sum("_copies").over(day.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _same(left: DataFrame, right: DataFrame, keys: tuple[str, ...], prefix: str) -> list[Column]:
+    return [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys]
 
 
 def _cancelling_days(keyed: DataFrame) -> DataFrame:
@@ -28,29 +44,17 @@ def _cancelling_days(keyed: DataFrame) -> DataFrame:
     placeholder's unreadable invoices, say) into one task.  These counts combine
     before their shuffle and hold one row per group's day.
     """
-    keys = [*GROUP, "_size"]
-    day_keys = [*keys, "_sign", "txn_date"]
-    per_day = (
-        keyed.filter(F.col("_sign").isNotNull())
-        .groupBy(*day_keys)
-        .agg(F.sum("_copies").alias("_c"))
-    )
-    pairs = (
-        per_day.groupBy(*keys)
-        .agg(
-            F.sum(F.when(F.col("_sign") > 0, F.col("_c")).otherwise(0)).alias("_p"),
-            F.sum(F.when(F.col("_sign") < 0, F.col("_c")).otherwise(0)).alias("_n"),
-        )
-        .select(*[F.col(k).alias(f"_g{k}") for k in keys], F.least("_p", "_n").alias("_cancel"))
-        .filter(F.col("_cancel") > 0)
-    )
-    earlier = Window.partitionBy(*keys, "_sign").orderBy(F.col("txn_date").asc_nulls_last()).rowsBetween(
+    per_day = keyed.filter(F.col("_sign").isNotNull()).groupBy(*SIGN_DAY).agg(F.sum("_copies").alias("_c"))
+    group = Window.partitionBy(*SIZED)
+    earlier = Window.partitionBy(*SIZED, "_sign").orderBy(F.col("txn_date").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    positive, negative = (F.sum(F.when(F.col("_sign") == sign, F.col("_c")).otherwise(0)).over(group) for sign in (1, -1))
     return (
-        per_day.join(pairs, [per_day[k].eqNullSafe(pairs[f"_g{k}"]) for k in keys])
+        per_day.withColumn("_cancel", F.least(positive, negative))
         .withColumn("_offset", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-        .select(*[F.col(k).alias(f"_j{k}") for k in day_keys], "_cancel", "_offset")
+        .filter(F.col("_cancel") > 0)
+        .select(*[F.col(k).alias(f"_j{k}") for k in SIGN_DAY], "_cancel", "_offset")
     )
 
 
@@ -62,29 +66,44 @@ def net_copies(counted: DataFrame) -> DataFrame:
     those of lines sorting before it; the first ``_cancel`` of each sign go.  Only
     lines of days that take part are ranked, the others pass straight on.
     """
-    keyed = counted.select(
-        *LINE_COLUMNS,
-        _sign().alias("_sign"),
-        F.abs(F.col("amount")).alias("_size"),
-        F.col("copies").alias("_copies"),
-    )
+    keyed = _keyed(counted.select(*LINE_COLUMNS, "copies"))
     days = _cancelling_days(keyed)
-    day_keys = [*GROUP, "_size", "_sign", "txn_date"]
-    same_day = [keyed[k].eqNullSafe(days[f"_j{k}"]) for k in day_keys]
-    order = [F.col(c).asc_nulls_last() for c in ("txn_date", "service_date")] + [
-        F.col(c).asc_nulls_last() for c in LINE_COLUMNS if c not in ("txn_date", "service_date")
-    ]
-    local = Window.partitionBy(*day_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    last = F.col("_offset") + F.sum("_copies").over(local)
+    same_day = _same(keyed, days, SIGN_DAY, "_j")
     ranked = (
         keyed.join(days, same_day)
-        .withColumn("copies", F.least(F.col("_copies"), last - F.col("_cancel")))
+        .withColumn("copies", F.least(F.col("_copies"), F.col("_offset") + _place() - F.col("_cancel")))
         .filter(F.col("copies") > 0)
     )
     untouched = keyed.join(days, same_day, "left_anti").withColumn("copies", F.col("_copies"))
     return untouched.select(*LINE_COLUMNS, "copies").unionByName(ranked.select(*LINE_COLUMNS, "copies"))
 
 
+def net_counts(counted: DataFrame, *keys: str) -> DataFrame:
+    """Copies of lines that are not negative, left after reversals cancel, as their number ``n`` per ``keys``.
+
+    The same as summing up :func:`net_copies`, but whole lines are only needed to put
+    those of a day in order.  That is done where ``counted`` has them, which should hold
+    the lines of a group's day together.  What is stored and moved from there on is
+    short, and only groups with a reversal are looked into.
+    """
+    lines = stored(
+        _keyed(counted).withColumn("_place", _place()).select(*dict.fromkeys((*SIGN_DAY, *keys)), "_copies", "_place"),
+        "placed-lines",
+    )
+    reversed_groups = lines.filter("_sign < 0").select(*[F.col(k).alias(f"_r{k}") for k in SIZED]).distinct()
+    involved = stored(lines.join(reversed_groups, _same(lines, reversed_groups, SIZED, "_r"), "left_semi"), "reversed-lines")
+    days = _cancelling_days(involved)
+    cancelled = F.least(F.col("_copies"), F.col("_cancel") - F.col("_offset") - F.col("_place") + F.col("_copies"))
+    gone = (
+        involved.filter("_sign > 0")
+        .join(days, _same(involved, days, SIGN_DAY, "_j"))
+        .select(*keys, (-cancelled).alias("n"))
+        .filter("n < 0")
+    )
+    billed = lines.filter(F.coalesce(F.col("_sign") > 0, F.lit(True))).select(*keys, F.col("_copies").alias("n"))
+    return billed.unionByName(gone).groupBy(*keys).agg(F.sum("n").alias("n")).filter("n > 0")
+
+
 def net_reversals(lines: DataFrame) -> DataFrame:
     """Typed lines left after each negative line cancels one positive line of its size."""
     return net_copies(lines.withColumn("copies", F.lit(1))).drop("copies")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from billwatch import rules
 from billwatch.functions import age_outside, age_years, is_incentive, parse_date_lenient, to_id
 from billwatch.operators.birthdates import parsed_birth_dates
-from billwatch.operators.reversals import net_copies, net_reversals
+from billwatch.operators.reversals import net_counts, net_reversals
 from billwatch.operators.typed import LINE_COLUMNS
 from billwatch.plans.worklist import exclude, exclusion_list
 
@@ -26,19 +26,19 @@ def lines_exported_once(typed: DataFrame) -> DataFrame:
     """Distinct lines with ``copies``, the most that any one export file holds of each.
 
     A line exported again in a later file counts once; repeats within one
-    file are genuine and stay.
+    file are genuine and stay.  The lines cross the network once, by what also keeps
+    a reversal's day together.
     """
-    per_file = typed.groupBy(*LINE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    together = typed.select(*LINE_COLUMNS, "source_file").repartition("file_no", "invoice_no", "item", "txn_date")
+    per_file = together.groupBy(*LINE_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
     return per_file.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("copies"))
 
 
 def standing_lines(typed: DataFrame, *keys: str) -> DataFrame:
     """Lines that count, once copies and cancelled reversals are gone, as their number
     ``n`` per ``keys``.  Lines without a patient and those of negative amount don't count."""
-    lines = net_copies(lines_exported_once(typed)).filter(
-        F.col("file_no").isNotNull() & ~F.coalesce(F.col("amount") < 0, F.lit(False))
-    )
-    return lines.groupBy(*keys).agg(F.sum("copies").alias("n"))
+    # Reversals cancel within a patient, so lines without one can go first.
+    return net_counts(lines_exported_once(typed.filter(F.col("file_no").isNotNull())), *keys)
 
 
 def owing_services(lines: DataFrame, codes: DataFrame) -> DataFrame:

@@ -11,7 +11,10 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-from billwatch.operators.reversals import net_reversals
+from pyspark.sql import functions as F
+
+from billwatch.operators.reversals import net_counts, net_reversals
+from billwatch.plans.recovery import lines_exported_once
 
 SCHEMA = (
     "file_no bigint, patient string, invoice_no bigint, item string, txn_date date, "
@@ -42,7 +45,7 @@ def brute_net(rows):
     return Counter(out)
 
 
-def test_busy_group_cancels_like_the_direct_version(spark):
+def busy_group():
     rng = random.Random(7)
     start = dt.date(2024, 1, 1)
     rows = []
@@ -54,5 +57,25 @@ def test_busy_group_cancels_like_the_direct_version(spark):
         staff = rng.choice(["KT", "AB", None])
         rows.append((1, "WALK-IN, Casual", -1, "23", day, day, "Medicare", "DA", staff,
                      "Reversal" if sign < 0 else "Invoice", "Paid", amount, "Bulk", "GP"))
+    return rows
+
+
+def test_busy_group_cancels_like_the_direct_version(spark):
+    rows = busy_group()
     got = Counter(tuple(r) for r in net_reversals(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == brute_net(rows)
+
+
+def test_counts_are_those_of_the_lines_left(spark):
+    rows = busy_group()
+    left = Counter((r[4], r[8]) for r in brute_net(rows).elements() if r[11] is None or r[11] > 0)
+    lines = spark.createDataFrame(rows, SCHEMA)
+    counted = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    got = {(r["txn_date"], r["staff"]): r["n"] for r in net_counts(counted, "txn_date", "staff").collect()}
+    assert got == left
+
+
+def test_lines_cross_the_network_once(spark):
+    lines = spark.createDataFrame(busy_group(), SCHEMA).withColumn("source_file", F.lit("a/b.csv"))
+    plan = lines_exported_once(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
