@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from billwatch.functions import is_incentive
 from billwatch.plans.recovery import of_eligible_age, owing_services, standing_lines
-from billwatch.session import shared_dir
+from billwatch.session import stored
 
 # Days apart at most; a service left alone weighs one day more.
 MOST_APART = 14
@@ -113,10 +113,10 @@ def incentive_pairing(typed: DataFrame, births: DataFrame, codes: DataFrame) ->
 
     ``incentive_date`` and ``days_apart`` are null for a service left without one.
     """
-    shared_dir(typed.sparkSession)
     keys = ["file_no", "txn_date", "invoice_no", "item"]
-    lines = standing_lines(typed, *keys, "fee_type").filter(F.col("txn_date").isNotNull()).checkpoint()
-    services = of_eligible_age(owing_services(lines, codes), births).groupBy(*keys).agg(F.sum("n").alias("n")).checkpoint()
+    lines = stored(standing_lines(typed, *keys, "fee_type").filter(F.col("txn_date").isNotNull()), "standing-lines")
+    services = of_eligible_age(owing_services(lines, codes), births).groupBy(*keys).agg(F.sum("n").alias("n"))
+    services = stored(services, "owing-services")
 
     day = ["file_no", F.unix_date("txn_date").alias("day")]
     days = (
