@@ -80,9 +80,14 @@ def bad_invoice_numbers(raw: DataFrame) -> DataFrame:
 
 
 def repeated_billing_lines(raw: DataFrame) -> DataFrame:
-    """Groups of raw lines equal in all 14 business columns that occur more than once."""
+    """Groups of raw lines equal in all 14 business columns that occur more than once.
+
+    Dealing the lines out once serves both the distinct exports and the groups.
+    """
     return (
-        raw.groupBy(*RAW_LINE_COLUMNS)
+        raw.select(*RAW_LINE_COLUMNS, "source_file")
+        .repartition("file_no", "invoice_no", "item", "txn_date")
+        .groupBy(*RAW_LINE_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct("source_file").alias("exports"),
