@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from billwatch.operators.typed import typed_billing_lines
-from billwatch.plans.worklist import missed_incentive_worklist
+from billwatch.plans.worklist import counted_worklist, missed_incentive_worklist
 from billwatch.sources.tables import ATTENDANCE_SCHEMA, BILLING_SCHEMA
 
 DAY = "01/03/2024"
@@ -20,11 +20,11 @@ def _line(file_no, invoice, item, day=DAY):
             "site001/transactions_20240302.csv", dt.datetime(2024, 3, 2))
 
 
-def _worklist(spark, lines, births, excluded=()):
+def _worklist(spark, lines, births, excluded=(), plan=missed_incentive_worklist):
     visits = [(n, born, DAY, "DA", "Attended", "site001/attendance_20240302.csv", dt.datetime(2024, 3, 2)) for n, born in births]
     codes = spark.createDataFrame([("item", c) for c in excluded], "list_name string, code string")
     typed = typed_billing_lines(spark.createDataFrame(lines, BILLING_SCHEMA), keep_source=False)
-    return missed_incentive_worklist(typed, spark.createDataFrame(visits, ATTENDANCE_SCHEMA), codes)
+    return plan(typed, spark.createDataFrame(visits, ATTENDANCE_SCHEMA), codes)
 
 
 def test_listed_rows(spark):
@@ -62,3 +62,10 @@ def test_listed_rows(spark):
 def test_a_bad_billing_date_fails_the_job(spark):
     with pytest.raises(Exception, match="31/02/2024"):
         _worklist(spark, [_line(1, "100", "23", "31/02/2024")], [(1, OLD)]).collect()
+
+
+def test_equal_rows_are_counted_until_the_end(spark):
+    # A line without a file number meets every birth date without one, twice over.
+    data = [_line(None, "100", "23")], [(None, f"{day}/01/1940") for day in range(1, 21)]
+    assert _worklist(spark, *data).count() == 400
+    assert [r["copies"] for r in _worklist(spark, *data, plan=counted_worklist).collect()] == [20] * 20
