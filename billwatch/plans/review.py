@@ -14,15 +14,13 @@ miss; each confirmed service line becomes one proposed incentive line.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwatch import rules
 from billwatch.functions import is_incentive, parse_date_lenient, to_id
 from billwatch.operators.ordering import first_per_group
-from billwatch.plans.worklist import REVIEW_COLUMNS, WORKLIST
+from billwatch.plans.worklist import COPIES, REVIEW_COLUMNS, WORKLIST, with_copies
 
 ROW_KEY = ("file", "invoice", "item", "service_date")
 CONFIRMED_MISS = "N"
@@ -68,29 +66,44 @@ def review_entries(report_text: DataFrame) -> DataFrame:
     return numbered(typed, F.col("line_no")).filter(filled)
 
 
-def _matched(entries: DataFrame, rows: DataFrame) -> Column:
-    same = [entries[c].eqNullSafe(rows[c]) for c in (*ROW_KEY, "_n")]
-    return reduce(Column.__and__, same)
+def _placed(worklist: DataFrame) -> DataFrame:
+    """Worklist rows by ``_key``, with ``_last``: the place of a row's last copy in its key."""
+    order = [F.col(c).cast("string").asc_nulls_last() for c in (*DETAILS, *WORKLIST)]
+    # Equal keys hold equal values or nulls, so that one comparison serves all four.
+    rows = with_copies(worklist).withColumn("_key", F.struct(*ROW_KEY))
+    so_far = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_last", F.sum(COPIES).over(so_far))
 
 
 def carry_reviews(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     """The next worklist with numbered entries of an earlier report on matching rows.
 
-    ``carried`` tells whether a row found an entry.
+    ``carried`` tells whether a row found an entry.  Equal rows stay counted until
+    each copy is given its entry or none.
     """
-    rows = numbered(worklist)
-    hit = entries["_n"].isNotNull()
+    made = entries.groupBy(F.struct(*ROW_KEY).alias("_key")).agg(
+        F.collect_list(F.struct("_n", *REVIEW_COLUMNS)).alias("_made")
+    )
+    last = F.col("_last")
+    own = F.filter(
+        F.coalesce("_made", F.array()), lambda e: (e["_n"] <= last) & (e["_n"] > last - F.col(COPIES))
+    )
+    rows = _placed(worklist).join(made, "_key", "left").withColumn("_own", own)
+    blank = F.array_repeat(F.lit(None), (F.col(COPIES) - F.size("_own")).cast("int"))
+    each = rows.select(*WORKLIST, F.explode(F.concat("_own", blank)).alias("_entry"))
+    hit = F.col("_entry").isNotNull()
     cols = [
-        F.when(hit, entries[c]).otherwise(rows[c]).alias(c) if c in REVIEW_COLUMNS else rows[c]
+        F.when(hit, F.col(f"_entry.{c}")).otherwise(F.col(c)).alias(c) if c in REVIEW_COLUMNS else c
         for c in WORKLIST
     ]
-    return rows.join(entries, _matched(entries, rows), "left").select(*cols, hit.alias("carried"))
+    return each.select(*cols, hit.alias("carried"))
 
 
 def entries_without_row(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     """Review entries that no row of the next worklist takes up."""
-    rows = numbered(worklist)
-    return entries.join(rows, _matched(entries, rows), "left_anti").select(*ROW_KEY, *REVIEW_COLUMNS, "line_no")
+    rows = with_copies(worklist).groupBy(F.struct(*ROW_KEY).alias("_key")).agg(F.sum(COPIES).alias("_rows"))
+    found = (F.struct(*[entries[c] for c in ROW_KEY]) == rows["_key"]) & (entries["_n"] <= rows["_rows"])
+    return entries.join(rows, found, "left_anti").select(*ROW_KEY, *REVIEW_COLUMNS, "line_no")
 
 
 def incentive_tariff(typed: DataFrame) -> DataFrame:

@@ -99,3 +99,12 @@ def test_confirmed_rows_become_one_line_each(spark):
     # No incentive was ever billed for this fee type.
     assert [r["file"] for r in unpriced_confirmations(reviewed, typed).collect()] == [4]
     assert all(r["item"] == "10990" and r["staff"] == "KT" for r in got)
+
+
+def test_counted_rows_take_their_entries(spark):
+    same = row(1, 10, "23", D1)
+    counted = spark.createDataFrame([(*same, 4)], SCHEMA + ", copies int")
+    previous = spark.createDataFrame([row(1, 10, "23", D1, review=("N", "KT", None)), same], SCHEMA)
+    path = P.write_report(previous, scratch_path(spark, "counted-test"), "clinic")
+    got = carry_reviews(review_entries(P.read_report(spark, path)), counted).collect()
+    assert sorted(r["carried"] for r in got) == [False, False, False, True]
