@@ -32,8 +32,9 @@ def invoice_keys(lines: DataFrame) -> DataFrame:
     Reducing one side of an invoice match to its distinct keys first keeps
     the hot invoice -1 from fanning out: the aggregate combines map-side, so
     each key crosses the shuffle once per task rather than once per line.
+    The keys go into a hash table, so that the lines they are matched with need no sorting.
     """
-    return lines.select("invoice_no").distinct()
+    return lines.select("invoice_no").distinct().hint("shuffle_hash")
 
 
 def services_without_incentive(
