@@ -67,6 +67,8 @@ def invoice_match_status(typed: DataFrame, code: str = rules.INCENTIVE_ITEM) ->
     split that invoice over many tasks.
     """
     partners = incentive_lines(typed, code).select(F.col("invoice_no").alias("_partner"))
+    # Hashed partners spare the wide service lines a sort.
+    partners = partners.hint("shuffle_hash")
     services = service_lines(typed, code)
     status = F.when(F.col("_partner").isNull(), F.lit(rules.LABEL_MISSING)).otherwise(F.lit(rules.LABEL_BILLED))
     return services.join(partners, services["invoice_no"] == partners["_partner"], "left").select(

@@ -8,7 +8,7 @@ from billwatch.operators import lines as L
 from billwatch.operators.typed import LINE_COLUMNS
 
 
-@pytest.mark.parametrize("match", [L.services_without_incentive, L.orphan_incentives])
+@pytest.mark.parametrize("match", [L.services_without_incentive, L.orphan_incentives, L.invoice_match_status])
 def test_matching_by_invoice_needs_no_sort(spark, capsys, match):
     columns = ", ".join(f"{c} {'bigint' if c == 'invoice_no' else 'string'}" for c in LINE_COLUMNS)
     rows = [(None, None, invoice, item) + (None,) * 10 for invoice, item in ((1, "23"), (1, "10990"), (2, "36"), (3, "10990"))]
