@@ -117,19 +117,22 @@ def export_lateness(raw: DataFrame, late_days: int = rules.LATE_EXPORT_DAYS) ->
     )
 
 
+def _row_digest(columns: list[str]) -> F.Column:
+    """The SHA-256 of a row's values, each led by its length so that no two rows read alike."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def site_quality_summary(raw: DataFrame, late_days: int = rules.STREAM_LATE_DAYS) -> DataFrame:
     """Per clinic site: volume and counts of each kind of dirty line.
 
-    Repeated rows are counted as rows minus distinct rows per site, from a
-    first aggregate over the full row: the copies of a row sit in one group,
-    so the count needs no second pass over the lines.
+    Repeated rows are counted as rows minus distinct rows per site.  Rows are
+    told apart by a digest of all their columns, so that no whole row is moved.
     """
     txn = parse_date_lenient("txn_date")
     site = F.substring_index("source_file", "/", 1)
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = per_row.groupBy(site.alias("site")).agg(
-        F.sum(F.col("_copies") - 1).alias("repeated_rows")
-    )
+    rows = raw.select(site.alias("site"), _row_digest(raw.columns).alias("_row")).distinct()
+    distinct = rows.groupBy("site").agg(F.count(F.lit(1)).alias("_distinct"))
     main = raw.groupBy(site.alias("site")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("file_no").alias("patients"),
@@ -137,9 +140,9 @@ def site_quality_summary(raw: DataFrame, late_days: int = rules.STREAM_LATE_DAYS
         F.count(F.when(F.col("item").isNull(), 1)).alias("null_items"),
         F.count(F.when(_days_exported_after(txn) > late_days, 1)).alias("late_rows"),
     )
-    return main.join(repeats, "site").select(
+    return main.join(distinct, "site").select(
         "site", "lines", "patients", "bad_invoices", "null_items",
-        F.col("repeated_rows").cast("bigint").alias("repeated_rows"), "late_rows",
+        (F.col("lines") - F.col("_distinct")).alias("repeated_rows"), "late_rows",
     )
 
 
