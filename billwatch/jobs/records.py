@@ -150,7 +150,8 @@ def capture_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def companion_items(spark: SparkSession, folder: str) -> DataFrame:
     """Patient-days that lack an item usually billed with theirs."""
-    return CO.companion_items(V.net_reversals(_lines(spark, folder)), scratch_path(spark, "companion-rules"))
+    billed = V.net_reversals(_lines(spark, folder), "file_no", "txn_date", "item")
+    return CO.companion_items(billed, scratch_path(spark, "companion-rules"))
 
 
 def claimed_incentives_missing(spark: SparkSession, folder: str) -> DataFrame:

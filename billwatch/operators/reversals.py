@@ -17,6 +17,7 @@ from billwatch.session import stored
 GROUP = ("file_no", "invoice_no", "item")
 SIZED = (*GROUP, "_size")
 SIGN_DAY = (*SIZED, "_sign", "txn_date")
+DAY_COLUMNS = (*GROUP, "txn_date", "amount")
 
 
 def _keyed(counted: DataFrame) -> DataFrame:
@@ -36,23 +37,29 @@ def _same(left: DataFrame, right: DataFrame, keys: tuple[str, ...], prefix: str)
     return [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys]
 
 
-def _cancelling_days(keyed: DataFrame) -> DataFrame:
-    """Per (group, sign, billing date) of groups holding both signs: how many lines of
-    each sign cancel, and how many of the sign stand on earlier dates.
+def _days(keyed: DataFrame) -> DataFrame:
+    """Per (group, sign, billing date): its lines, how many lines of each sign cancel in
+    the group, and how many of the sign stand on earlier dates.
 
     A window over a whole group would put a hot group (the walk-in
     placeholder's unreadable invoices, say) into one task.  These counts combine
     before their shuffle and hold one row per group's day.
     """
-    per_day = keyed.filter(F.col("_sign").isNotNull()).groupBy(*SIGN_DAY).agg(F.sum("_copies").alias("_c"))
+    per_day = keyed.groupBy(*SIGN_DAY).agg(F.sum("_copies").alias("_c"))
     group = Window.partitionBy(*SIZED)
     earlier = Window.partitionBy(*SIZED, "_sign").orderBy(F.col("txn_date").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     positive, negative = (F.sum(F.when(F.col("_sign") == sign, F.col("_c")).otherwise(0)).over(group) for sign in (1, -1))
+    return per_day.withColumn("_cancel", F.least(positive, negative)).withColumn(
+        "_offset", F.coalesce(F.sum("_c").over(earlier), F.lit(0))
+    )
+
+
+def _cancelling_days(keyed: DataFrame) -> DataFrame:
+    """The days of groups holding both signs, with keys to join lines on."""
     return (
-        per_day.withColumn("_cancel", F.least(positive, negative))
-        .withColumn("_offset", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+        _days(keyed.filter(F.col("_sign").isNotNull()))
         .filter(F.col("_cancel") > 0)
         .select(*[F.col(k).alias(f"_j{k}") for k in SIGN_DAY], "_cancel", "_offset")
     )
@@ -104,9 +111,26 @@ def net_counts(counted: DataFrame, *keys: str) -> DataFrame:
     return billed.unionByName(gone).groupBy(*keys).agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def net_reversals(lines: DataFrame) -> DataFrame:
-    """Typed lines left after each negative line cancels one positive line of its size."""
-    return net_copies(lines.withColumn("copies", F.lit(1))).drop("copies")
+def _net_days(lines: DataFrame) -> DataFrame:
+    """The lines left after reversals cancel, in the columns that all lines of a group's day share."""
+    keyed = _keyed(lines.select(*DAY_COLUMNS, F.lit(1).alias("copies")))
+    left = F.least(F.col("_c"), F.col("_offset") + F.col("_c") - F.col("_cancel"))
+    amount = F.when(F.col("_sign") < 0, -F.col("_size")).otherwise(F.col("_size"))
+    days = _days(keyed).withColumns({"amount": amount, "_left": left}).filter("_left > 0")
+    each = F.explode(F.array_repeat(F.lit(True), F.col("_left").cast("int"))).alias("_each")
+    return days.select(*DAY_COLUMNS, each).drop("_each")
+
+
+def net_reversals(lines: DataFrame, *columns: str) -> DataFrame:
+    """Typed lines left after each negative line cancels one positive line of its size.
+
+    ``columns`` are those wanted, all by default.  Where they are the same for all lines
+    of a group's day, it does not matter which of these lines cancel: they are counted
+    by day, and whole lines are neither put in order nor moved.
+    """
+    if columns and set(columns) <= set(DAY_COLUMNS):
+        return _net_days(lines).select(*columns)
+    return net_copies(lines.withColumn("copies", F.lit(1))).select(*(columns or LINE_COLUMNS))
 
 
 def unmatched_reversals(lines: DataFrame) -> DataFrame:
@@ -117,7 +141,7 @@ def unmatched_reversals(lines: DataFrame) -> DataFrame:
 def net_billed_by_item_month(lines: DataFrame) -> DataFrame:
     """Surviving lines and their net amount per item and billing month."""
     return (
-        net_reversals(lines)
+        net_reversals(lines, "item", "txn_date", "amount")
         .groupBy("item", F.trunc("txn_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),

@@ -66,6 +66,13 @@ def test_busy_group_cancels_like_the_direct_version(spark):
     assert got == brute_net(rows)
 
 
+def test_days_alone_are_counted_without_ranking_lines(spark):
+    rows = busy_group()
+    left = net_reversals(spark.createDataFrame(rows, SCHEMA), "txn_date", "amount")
+    assert Counter(tuple(r) for r in left.collect()) == Counter((r[4], r[11]) for r in brute_net(rows).elements())
+    assert "Join" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counts_are_those_of_the_lines_left(spark):
     rows = busy_group()
     left = Counter((r[4], r[8]) for r in brute_net(rows).elements() if r[11] is None or r[11] > 0)
