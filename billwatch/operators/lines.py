@@ -38,11 +38,11 @@ def invoice_keys(lines: DataFrame) -> DataFrame:
 
 
 def services_without_incentive(
-    typed: DataFrame, code: str = rules.INCENTIVE_ITEM
+    typed: DataFrame, code: str = rules.INCENTIVE_ITEM, services: DataFrame | None = None
 ) -> DataFrame:
-    """Service lines whose invoice number no incentive line carries."""
+    """Service lines, or those of them in ``services``, whose invoice number no incentive line carries."""
     return (
-        service_lines(typed, code)
+        (service_lines(typed, code) if services is None else services)
         .join(invoice_keys(incentive_lines(typed, code)), "invoice_no", "left_anti")
         .select(*LINE_COLUMNS)
     )

@@ -14,24 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_last_key(c: Column, name: str) -> Column:
-    """A struct ordering ``c`` ascending with nulls after every value."""
-    return F.struct(c.isNull().alias("n"), c.alias("v")).alias(name)
-
-
 def first_per_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column]
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """One row per ``keys``: the first under ``order`` (ascending, nulls last).
 
     Rows equal in every ordering key are interchangeable; pass every column
-    in ``order`` to make the choice deterministic.
+    in ``order`` to make the choice deterministic.  A column given by its name is
+    moved once, as ordering key and as part of the row.
     """
-    cols = [c for c in df.columns]
-    sort_keys = [nulls_last_key(c, f"_k{i}") for i, c in enumerate(order)]
-    best = F.min(F.struct(*sort_keys, F.struct(*[F.col(c) for c in cols]).alias("_row")))
+    sort_keys, kept = [], {k: F.col(f"_g{i}") for i, k in enumerate(keys)}
+    for i, c in enumerate(order):
+        if isinstance(c, str):
+            if c in kept:
+                continue
+            kept[c] = F.col(f"_best._v{i}")
+            c = F.col(c)
+        sort_keys += [c.isNull().alias(f"_n{i}"), c.alias(f"_v{i}")]
+    rest = [c for c in df.columns if c not in kept]
+    kept |= {c: F.col(f"_best.{c}") for c in rest}
     return (
         df.groupBy(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)])
-        .agg(best.alias("_best"))
-        .select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+        .agg(F.min(F.struct(*sort_keys, *rest)).alias("_best"))
+        .select(*[kept[c].alias(c) for c in df.columns])
     )

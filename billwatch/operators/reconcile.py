@@ -54,10 +54,12 @@ def with_day_count(df: DataFrame, name: str = "num_billings") -> DataFrame:
     return df.join(counts, cond, "left").drop(*[f"_d_{k}" for k in PATIENT_DAY])
 
 
-def _matched_invoice_lines(typed: DataFrame, births: DataFrame) -> DataFrame:
+def _matched_invoice_lines(
+    typed: DataFrame, births: DataFrame, services: DataFrame | None = None
+) -> DataFrame:
     """Service lines without an invoice incentive, with birth date and age on the billing date."""
     return with_age(
-        with_birth_dates(services_without_incentive(typed), births), "txn_date"
+        with_birth_dates(services_without_incentive(typed, services=services), births), "txn_date"
     )
 
 
@@ -66,9 +68,13 @@ def invoice_candidates(
     births: DataFrame,
     below: float = rules.CHILD_BELOW,
     above: float = rules.SENIOR_ABOVE,
+    services: DataFrame | None = None,
 ) -> DataFrame:
-    """Service lines on invoices without an incentive, aged above ``above`` or below ``below``."""
-    return _matched_invoice_lines(typed, births).filter(
+    """Service lines on invoices without an incentive, aged above ``above`` or below ``below``.
+
+    ``services`` limits them to some of the service lines.
+    """
+    return _matched_invoice_lines(typed, births, services).filter(
         age_outside("age_years", below, above)
     )
 
@@ -85,6 +91,18 @@ def not_age_eligible(
     )
 
 
+def _eligible_services(
+    typed: DataFrame,
+    births: DataFrame,
+    below: float = rules.CHILD_BELOW,
+    at_least: float = rules.SENIOR_FROM,
+) -> DataFrame:
+    """Service lines with each birth date that makes the patient eligible on the service date."""
+    return with_age(with_birth_dates(service_lines(typed), births), "service_date", "_age").filter(
+        age_at_least_or_below("_age", below, at_least)
+    )
+
+
 def eligible_service_counts(
     typed: DataFrame,
     births: DataFrame,
@@ -97,8 +115,7 @@ def eligible_service_counts(
     the birth-date match repeats counted each time.
     """
     return (
-        with_age(with_birth_dates(service_lines(typed), births), "service_date", "_age")
-        .filter(age_at_least_or_below("_age", below, at_least))
+        _eligible_services(typed, births, below, at_least)
         .transform(with_day_count)
         .select(*COUNT_COLUMNS)
     )
@@ -113,31 +130,30 @@ def incentive_counts(typed: DataFrame) -> DataFrame:
     )
 
 
-def incentive_day_counts(typed: DataFrame) -> DataFrame:
-    """One row per patient-day with its incentive line count (null keys give a null count).
+def _open_days(eligible: DataFrame, incentives: DataFrame) -> DataFrame:
+    """Patient-days whose eligible services no incentive count equals, with their number.
 
-    This is the distinct set of ``incentive_counts`` keys, computed with a
-    map-side combined aggregate instead of a window over every line.
+    Both kinds of line are counted in one map-side combined aggregate.  Where the
+    patient or the date is unknown the number is null, and any incentive line equals it.
     """
-    return (
-        incentive_lines(typed)
-        .groupBy(*PATIENT_DAY)
-        .agg(F.count(F.lit(1)).alias("num_billings"))
-        .withColumn("num_billings", F.when(keys_known(typed), F.col("num_billings")))
+    both = eligible.select(*PATIENT_DAY, F.lit(True).alias("_service")).unionByName(
+        incentives.select(*PATIENT_DAY, F.lit(False).alias("_service"))
+    )
+    days = both.groupBy(*PATIENT_DAY).agg(
+        F.count_if("_service").alias("num_billings"), F.count_if(~F.col("_service")).alias("_incentives")
+    )
+    known = keys_known(days)
+    return days.filter("num_billings > 0").filter(
+        F.when(known, F.col("num_billings") != F.col("_incentives")).otherwise(F.col("_incentives") == 0)
+    ).select(
+        *[F.col(k).alias(f"_d_{k}") for k in PATIENT_DAY],
+        F.when(known, F.col("num_billings")).alias("num_billings"),
     )
 
 
 def day_count_mismatches(typed: DataFrame, births: DataFrame) -> DataFrame:
     """Eligible service lines whose patient-day count no incentive count equals."""
-    eligible = eligible_service_counts(typed, births)
-    counts = incentive_day_counts(typed).select(
-        F.col("file_no").alias("_i_file_no"),
-        F.col("txn_date").alias("_i_txn_date"),
-        F.col("num_billings").alias("_i_num"),
-    )
-    cond = [
-        eligible["file_no"].eqNullSafe(counts["_i_file_no"]),
-        eligible["txn_date"].eqNullSafe(counts["_i_txn_date"]),
-        eligible["num_billings"].eqNullSafe(counts["_i_num"]),
-    ]
-    return eligible.join(counts, cond, "left_anti")
+    eligible = _eligible_services(typed, births)
+    days = _open_days(eligible, incentive_lines(typed))
+    cond = [eligible[k].eqNullSafe(days[f"_d_{k}"]) for k in PATIENT_DAY]
+    return eligible.join(days, cond).select(*COUNT_COLUMNS)

@@ -154,9 +154,7 @@ def report_order(df: DataFrame) -> list[Column]:
 
 def worklist_deduplicated(worklist: DataFrame) -> DataFrame:
     """One worklist row per (invoice, item): the first in report order, then by every column."""
-    order = [F.col("file"), render_date("service_date")] + [
-        F.col(c) for c in WORKLIST if c != "file"
-    ]
+    order = ["file", render_date("service_date"), *WORKLIST]
     return first_per_group(worklist.select(*WORKLIST), ["invoice", "item"], order)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from billwatch.operators.typed import typed_billing_lines
+from billwatch.operators.ordering import first_per_group
 from billwatch.plans.worklist import counted_worklist, missed_incentive_worklist
 from billwatch.sources.tables import ATTENDANCE_SCHEMA, BILLING_SCHEMA
 
@@ -69,3 +70,9 @@ def test_equal_rows_are_counted_until_the_end(spark):
     data = [_line(None, "100", "23")], [(None, f"{day}/01/1940") for day in range(1, 21)]
     assert _worklist(spark, *data).count() == 400
     assert [r["copies"] for r in _worklist(spark, *data, plan=counted_worklist).collect()] == [20] * 20
+
+
+def test_first_row_by_column_names(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("a", 2, 9), ("a", 2, 8), (None, None, 3)], "k string, v int, w int")
+    got = first_per_group(rows, ["k"], ["k", "v", rows["w"]]).collect()
+    assert {tuple(r) for r in got} == {("a", 2, 8), (None, None, 3)}
