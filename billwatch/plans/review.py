@@ -75,11 +75,11 @@ def _placed(worklist: DataFrame) -> DataFrame:
     return rows.withColumn("_last", F.sum(COPIES).over(so_far))
 
 
-def carry_reviews(entries: DataFrame, worklist: DataFrame) -> DataFrame:
+def carry_reviews(entries: DataFrame, worklist: DataFrame, only_carried: bool = False) -> DataFrame:
     """The next worklist with numbered entries of an earlier report on matching rows.
 
-    ``carried`` tells whether a row found an entry.  Equal rows stay counted until
-    each copy is given its entry or none.
+    ``carried`` tells whether a row found an entry; with ``only_carried`` the others are
+    left out.  Equal rows stay counted until each copy is given its entry or none.
     """
     made = entries.groupBy(F.struct(*ROW_KEY).alias("_key")).agg(
         F.collect_list(F.struct("_n", *REVIEW_COLUMNS)).alias("_made")
@@ -90,7 +90,8 @@ def carry_reviews(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     )
     rows = _placed(worklist).join(made, "_key", "left").withColumn("_own", own)
     blank = F.array_repeat(F.lit(None), (F.col(COPIES) - F.size("_own")).cast("int"))
-    each = rows.select(*WORKLIST, F.explode(F.concat("_own", blank)).alias("_entry"))
+    given = F.col("_own") if only_carried else F.concat("_own", blank)
+    each = rows.select(*WORKLIST, F.explode(given).alias("_entry"))
     hit = F.col("_entry").isNotNull()
     cols = [
         F.when(hit, F.col(f"_entry.{c}")).otherwise(F.col(c)).alias(c) if c in REVIEW_COLUMNS else c
@@ -106,6 +107,13 @@ def entries_without_row(entries: DataFrame, worklist: DataFrame) -> DataFrame:
     return entries.join(rows, found, "left_anti").select(*ROW_KEY, *REVIEW_COLUMNS, "line_no")
 
 
+def confirmed_misses(reviewed: DataFrame) -> DataFrame:
+    """The rows or entries that staff marked as not billed, with their initials."""
+    return reviewed.filter(
+        F.col("billed_10990").isin(CONFIRMED_MISS, CONFIRMED_MISS.lower()) & F.col("processed_by").isNotNull()
+    )
+
+
 def incentive_tariff(typed: DataFrame) -> DataFrame:
     """Per fee type, the amount and reporting group most often billed for the incentive.
 
@@ -133,9 +141,7 @@ def _confirmed_with_tariff(reviewed: DataFrame, typed: DataFrame) -> DataFrame:
     line = [*ROW_KEY, "patient", "account_payer_type", "document", "staff", "amount", "fee_type"]
     place = F.row_number().over(Window.partitionBy(*line, "date_of_birth").orderBy("processed_by"))
     confirmed = (
-        reviewed.filter(
-            (F.upper(F.col("billed_10990")) == CONFIRMED_MISS) & F.col("processed_by").isNotNull()
-        )
+        confirmed_misses(reviewed)
         .withColumn("_place", place)
         .groupBy(*line, "_place")
         .agg(F.min("processed_by").alias("processed_by"))

@@ -9,7 +9,7 @@ import pytest
 
 from billwatch.operators.typed import typed_billing_lines
 from billwatch.operators.ordering import first_per_group
-from billwatch.plans.worklist import counted_worklist, missed_incentive_worklist
+from billwatch.plans.worklist import counted_worklist, counted_worklist_of, missed_incentive_worklist
 from billwatch.sources.tables import ATTENDANCE_SCHEMA, BILLING_SCHEMA
 
 DAY = "01/03/2024"
@@ -76,3 +76,13 @@ def test_first_row_by_column_names(spark):
     rows = spark.createDataFrame([("a", None, 1), ("a", 2, 9), ("a", 2, 8), (None, None, 3)], "k string, v int, w int")
     got = first_per_group(rows, ["k"], ["k", "v", rows["w"]]).collect()
     assert {tuple(r) for r in got} == {("a", 2, 8), (None, None, 3)}
+
+
+def test_part_of_the_worklist(spark):
+    lines = [_line(1, "100", "23"), _line(1, "100", "36"), _line(1, "101", "10990"), _line(None, "200", "23"), _line(3, "300", "23")]
+    births = [(1, OLD), (None, OLD), (None, "02/01/1940"), (3, OLD)]
+    whole = _worklist(spark, lines, births, plan=counted_worklist)
+    rows = whole.filter("file IS NULL OR item = '36'").localCheckpoint()
+    part = _worklist(spark, lines, births, plan=lambda *tables: counted_worklist_of(rows, *tables))
+    assert rows.count() == 3
+    assert Counter(part.collect()) == Counter(rows.collect())
